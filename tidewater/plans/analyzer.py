@@ -66,14 +66,6 @@ def reduce_analyzer_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cal.reduce_samples(_lines(spark, tables_dir))
 
 
-def wide_results(reduced: DataFrame, analytes: tuple[str, ...] = ("NPOC", "TN", "IC")) -> DataFrame:
-    """The master layout: one ``Conc. <analyte>`` column per analyte."""
-    return (reduced.groupBy("source_file", "curve_id", "sample_name", "instrument",
-                            "r_squared", "max_check_deviation_pct")
-            .pivot("analyte", list(analytes)).agg(F.first("conc"))
-            .withColumnsRenamed({a: f"Conc. {a}" for a in analytes}))
-
-
 def run_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run file: line counts by role, exclusions, rinses, curves and time range."""
     inj = read_table(spark, tables_dir, INJECTIONS)
@@ -136,3 +128,64 @@ def approx_distinct_samples(spark: SparkSession, tables_dir: str, rsd: float = 0
             .groupBy("instrument", "month")
             .agg(F.approx_count_distinct("sample_name", rsd).alias("approx_samples"),
                  F.count("*").alias("n_lines")))
+
+
+# Reference SQL (DuckDB) for the curve fits and the per-sample reduction, over
+# the injections table registered as a view.
+_KEPT_LINES_SQL = """
+lines AS (SELECT DISTINCT ON (source_file, line_no) * FROM injections),
+kept AS (
+  SELECT *, coalesce(cal_curve, origin) AS curve_id,
+         coalesce(origin = coalesce(cal_curve, origin), false) AS is_standard,
+         coalesce(cal_curve = coalesce(cal_curve, origin), false) AS is_unknown
+  FROM lines
+  WHERE excluded = 0
+    AND NOT coalesce(contains(sample_name, 'Rinse'), false)
+    AND NOT coalesce(contains(sample_id, 'Rinse'), false)
+),
+fits AS (
+  SELECT source_file, curve_id, min(instrument) AS instrument, arg_min(inj_analyte, line_no) AS analyte,
+         count(*) FILTER (WHERE is_standard) AS n_standards,
+         count(DISTINCT conc) FILTER (WHERE is_standard AND area IS NOT NULL AND conc IS NOT NULL) AS n_x,
+         regr_slope(area, conc) FILTER (WHERE is_standard) AS slope,
+         regr_intercept(area, conc) FILTER (WHERE is_standard) AS intercept,
+         regr_r2(area, conc) FILTER (WHERE is_standard) AS r2,
+         max(conc) FILTER (WHERE is_standard) AS top_standard
+  FROM kept GROUP BY source_file, curve_id
+),
+curves AS (
+  SELECT source_file, curve_id, instrument, analyte, n_standards,
+         CASE WHEN n_x >= 2 THEN slope END AS slope,
+         CASE WHEN n_x >= 2 THEN intercept END AS intercept,
+         CASE WHEN n_x >= 2 THEN r2 END AS r_squared,
+         top_standard
+  FROM fits
+)"""
+
+CALIBRATION_CURVES_SQL = "WITH " + _KEPT_LINES_SQL + """
+SELECT source_file, curve_id, instrument, analyte, n_standards, slope, intercept, r_squared,
+       r_squared < 0.999 AS poor_curve, top_standard
+FROM curves
+"""
+
+REDUCE_ANALYZER_RUNS_SQL = "WITH " + _KEPT_LINES_SQL + """,
+checks AS (
+  SELECT k.source_file, k.curve_id,
+         100 * max(abs(c.top_standard - k.conc)) / max(c.top_standard) AS max_check_deviation_pct
+  FROM kept k JOIN curves c USING (source_file, curve_id)
+  WHERE k.is_unknown AND c.top_standard IS NOT NULL AND k.conc > 1.5
+    AND (k.sample_id IN ('Spike', 'H', CAST(CAST(trunc(c.top_standard) AS BIGINT) AS VARCHAR))
+         OR k.sample_name IN ('Spike', 'H', CAST(CAST(trunc(c.top_standard) AS BIGINT) AS VARCHAR)))
+  GROUP BY k.source_file, k.curve_id
+),
+samples AS (
+  SELECT source_file, curve_id, sample_name, avg(conc) AS conc
+  FROM kept
+  WHERE is_unknown AND sample_name IS NOT NULL AND sample_name NOT IN ('QC', 'Q', 'L', 'H')
+  GROUP BY source_file, curve_id, sample_name
+)
+SELECT s.source_file, s.curve_id, c.instrument, c.analyte, s.sample_name, s.conc, c.r_squared,
+       c.r_squared < 0.999 AS poor_curve, h.max_check_deviation_pct
+FROM samples s JOIN curves c USING (source_file, curve_id)
+LEFT JOIN checks h USING (source_file, curve_id)
+"""

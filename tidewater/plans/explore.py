@@ -165,3 +165,25 @@ def approx_station_medians(spark: SparkSession, tables_dir: str, accuracy: int =
     return (long.groupBy("station_id", "variable")
             .agg(F.count("*").alias("n_values"),
                  F.percentile_approx("value", 0.5, accuracy).alias("approx_median")))
+
+
+# Reference SQL (DuckDB) for the per-station statistics over the stored
+# observation table registered as a view.
+STATION_STATISTICS_SQL = """
+WITH obs AS (
+  SELECT nullif(station_id, '-999999') AS station_id,
+""" + ",\n".join(f"         nullif({v}, -999999) AS {v}" for v in O.MEASUREMENTS) + """
+  FROM stored_observations
+),
+long AS (
+  SELECT * FROM (SELECT * FROM obs WHERE station_id IS NOT NULL)
+  UNPIVOT INCLUDE NULLS (value FOR variable IN (""" + ", ".join(O.MEASUREMENTS) + """))
+),
+stats AS (
+  SELECT station_id, variable, avg(value) AS mean, median(value) AS median, min(value) AS min,
+         max(value) AS max, stddev_samp(value) AS std, CAST(count(value) AS DOUBLE) AS count
+  FROM long GROUP BY station_id, variable
+)
+SELECT station_id, variable, statistic, value
+FROM stats UNPIVOT INCLUDE NULLS (value FOR statistic IN (mean, median, min, max, std, count))
+"""
