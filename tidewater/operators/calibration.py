@@ -21,16 +21,17 @@ HIGH_CHECK_IDS = ["Spike", "H"]
 
 
 def line_fit(y: str, x: str, where: Column | None = None) -> list[Column]:
-    """slope, intercept, r_squared, n_points and n_x of ``y`` on ``x``.
+    """slope, intercept and r_squared of the least-squares line of ``y`` on ``x``.
 
     Only pairs with both values present take part; ``where`` narrows the rows.
+    "At least two distinct x values" is tested as min(x) < max(x), which needs
+    no distinct aggregation.
     """
     cond = F.col(y).isNotNull() & F.col(x).isNotNull()
     if where is not None:
         cond = cond & where
     yy, xx = F.when(cond, F.col(y)), F.when(cond, F.col(x))
-    n_x = F.count_distinct(xx)
-    ok = n_x >= 2
+    ok = F.min(xx) < F.max(xx)
     return [F.when(ok, F.regr_slope(yy, xx)).alias("slope"),
             F.when(ok, F.regr_intercept(yy, xx)).alias("intercept"),
             F.when(ok, F.regr_r2(yy, xx)).alias("r_squared")]
