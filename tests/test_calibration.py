@@ -53,7 +53,7 @@ def test_curve_fit(lines):
 
 
 def test_high_checks_deviation_and_drift(lines):
-    checks = cal.with_elapsed_hours(cal.high_check_lines(lines, cal.fit_curves(lines)))
+    checks = cal.with_elapsed_hours(cal.high_check_lines(cal.annotate_curves(lines)))
     got = sorted((r.line_no, r.elapsed_hours) for r in checks.collect())
     assert got == [(5, 0.0), (12, 2.0)]
     (d,) = cal.check_deviation(checks).collect()

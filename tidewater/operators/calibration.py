@@ -7,7 +7,7 @@ least two distinct x values; with fewer, slope, intercept and R² are null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import columns as C
@@ -20,21 +20,26 @@ HIGH_CHECK_FLOOR = 1.5
 HIGH_CHECK_IDS = ["Spike", "H"]
 
 
-def line_fit(y: str, x: str, where: Column | None = None) -> list[Column]:
+def line_fit(y: str, x: str, where: Column | None = None, window: Window | None = None) -> list[Column]:
     """slope, intercept and r_squared of the least-squares line of ``y`` on ``x``.
 
     Only pairs with both values present take part; ``where`` narrows the rows.
     "At least two distinct x values" is tested as min(x) < max(x), which needs
-    no distinct aggregation.
+    no distinct aggregation.  With ``window`` the aggregates are window
+    aggregates, giving every row its group's fit.
     """
     cond = F.col(y).isNotNull() & F.col(x).isNotNull()
     if where is not None:
         cond = cond & where
     yy, xx = F.when(cond, F.col(y)), F.when(cond, F.col(x))
-    ok = F.min(xx) < F.max(xx)
-    return [F.when(ok, F.regr_slope(yy, xx)).alias("slope"),
-            F.when(ok, F.regr_intercept(yy, xx)).alias("intercept"),
-            F.when(ok, F.regr_r2(yy, xx)).alias("r_squared")]
+
+    def agg(c: Column) -> Column:
+        return c.over(window) if window is not None else c
+
+    ok = agg(F.min(xx)) < agg(F.max(xx))
+    return [F.when(ok, agg(F.regr_slope(yy, xx))).alias("slope"),
+            F.when(ok, agg(F.regr_intercept(yy, xx))).alias("intercept"),
+            F.when(ok, agg(F.regr_r2(yy, xx))).alias("r_squared")]
 
 
 def fit_curves(lines: DataFrame, threshold: float = POOR_FIT_THRESHOLD) -> DataFrame:
@@ -50,21 +55,41 @@ def fit_curves(lines: DataFrame, threshold: float = POOR_FIT_THRESHOLD) -> DataF
             .withColumn("poor_curve", F.col("r_squared") < F.lit(threshold)))
 
 
+def annotate_curves(lines: DataFrame, threshold: float = POOR_FIT_THRESHOLD) -> DataFrame:
+    """Every line with its curve's fit, quality and top standard, as window
+    aggregates over (source_file, curve_id).
+
+    The lines stay in one pass: checks and sample means are read from the
+    annotated lines instead of joining curve results back, so the table is
+    scanned and shuffled once.
+    """
+    grp = Window.partitionBy("source_file", "curve_id")
+    std = F.col("is_standard")
+    fit = line_fit("area", "conc", std, grp)
+    return (lines
+            .withColumn("r_squared", fit[2])
+            .withColumn("top_standard", F.max(F.when(std, F.col("conc"))).over(grp))
+            .withColumn("poor_curve", F.col("r_squared") < F.lit(threshold)))
+
+
 def top_as_text(top: Column) -> Column:
     """Whole-number part of the top standard, as text."""
     return top.try_cast("bigint").cast("string")
 
 
-def high_check_lines(lines: DataFrame, curves: DataFrame, floor: float = HIGH_CHECK_FLOOR) -> DataFrame:
-    """Unknown lines that check the top of the curve: a Spike, H or the top
-    standard's value as id or name, reading above ``floor``."""
-    top = curves.select("source_file", "curve_id", "top_standard").filter(F.col("top_standard").isNotNull())
+def is_high_check(floor: float = HIGH_CHECK_FLOOR) -> Column:
+    """An unknown line of a curve with standards whose id or name is Spike, H or
+    the top standard's whole number, reading above ``floor``."""
     marks = F.array(*[F.lit(v) for v in HIGH_CHECK_IDS], top_as_text(F.col("top_standard")))
-    is_check = (F.coalesce(F.array_contains(marks, F.col("sample_id")), F.lit(False))
-                | F.coalesce(F.array_contains(marks, F.col("sample_name")), F.lit(False)))
-    return (lines.filter(F.col("is_unknown"))
-            .join(top, ["source_file", "curve_id"])
-            .filter(is_check & (F.col("conc") > F.lit(floor)))
+    named = (F.coalesce(F.array_contains(marks, F.col("sample_id")), F.lit(False))
+             | F.coalesce(F.array_contains(marks, F.col("sample_name")), F.lit(False)))
+    return (F.col("is_unknown") & F.col("top_standard").isNotNull() & named
+            & F.coalesce(F.col("conc") > F.lit(floor), F.lit(False)))
+
+
+def high_check_lines(annotated: DataFrame, floor: float = HIGH_CHECK_FLOOR) -> DataFrame:
+    """High-check lines of annotated lines, with their time and deviation."""
+    return (annotated.filter(is_high_check(floor))
             .withColumn("ts", C.instrument_time("date_time"))
             .withColumn("deviation_pct",
                         F.try_divide(F.abs(F.col("top_standard") - F.col("conc")) * 100.0, F.col("top_standard"))))
@@ -72,13 +97,12 @@ def high_check_lines(lines: DataFrame, curves: DataFrame, floor: float = HIGH_CH
 
 def with_elapsed_hours(checks: DataFrame) -> DataFrame:
     """Hours since the group's first check (in line order) that has a time."""
-    first = (checks.filter(F.col("ts").isNotNull())
-             .groupBy("source_file", "curve_id")
-             .agg(F.min_by("ts", "line_no").alias("first_ts")))
-    return (checks.join(first, ["source_file", "curve_id"], "left")
+    grp = Window.partitionBy("source_file", "curve_id")
+    first = F.min_by(F.col("ts"), F.when(F.col("ts").isNotNull(), F.col("line_no"))).over(grp)
+    return (checks.withColumn("_first_ts", first)
             .withColumn("elapsed_hours",
-                        F.timestamp_diff("SECOND", F.col("first_ts"), F.col("ts")) / 3600.0)
-            .drop("first_ts"))
+                        F.timestamp_diff("SECOND", F.col("_first_ts"), F.col("ts")) / 3600.0)
+            .drop("_first_ts"))
 
 
 def check_deviation(checks: DataFrame) -> DataFrame:
@@ -115,13 +139,20 @@ def sample_means(lines: DataFrame) -> DataFrame:
 
 
 def reduce_samples(lines: DataFrame, threshold: float = POOR_FIT_THRESHOLD) -> DataFrame:
-    """Per-sample concentrations with their curve's quality and check deviation."""
-    curves = fit_curves(lines, threshold)
-    checks = high_check_lines(lines, curves)
-    dev = check_deviation(checks)
-    return (sample_means(lines)
-            .join(curves.select("source_file", "curve_id", "instrument", "analyte", "r_squared", "poor_curve"),
-                  ["source_file", "curve_id"])
-            .join(dev, ["source_file", "curve_id"], "left")
+    """Per-sample concentrations with their curve's quality and check deviation.
+
+    One scan and one shuffle: curve statistics and the check deviation are
+    window aggregates over the curve group, then samples are averaged.
+    """
+    grp = Window.partitionBy("source_file", "curve_id")
+    ann = annotate_curves(lines, threshold)
+    dev = F.max(F.when(is_high_check(), F.abs(F.col("top_standard") - F.col("conc")))).over(grp)
+    ann = (ann.withColumn("max_check_deviation_pct", F.try_divide(dev * 100.0, F.col("top_standard")))
+           .withColumn("_instrument", F.min("instrument").over(grp)))
+    return (sample_lines(ann).groupBy("source_file", "curve_id", "sample_name")
+            .agg(F.min("_instrument").alias("instrument"), F.min("group_analyte").alias("analyte"),
+                 F.avg("conc").alias("conc"), F.min("r_squared").alias("r_squared"),
+                 F.min("poor_curve").alias("poor_curve"),
+                 F.min("max_check_deviation_pct").alias("max_check_deviation_pct"))
             .select("source_file", "curve_id", "instrument", "analyte", "sample_name", "conc",
                     "r_squared", "poor_curve", "max_check_deviation_pct"))

@@ -30,7 +30,7 @@ def calibration_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _high_checks(lines: DataFrame) -> DataFrame:
-    return cal.with_elapsed_hours(cal.high_check_lines(lines, cal.fit_curves(lines)))
+    return cal.with_elapsed_hours(cal.high_check_lines(cal.annotate_curves(lines)))
 
 
 def high_check_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
