@@ -36,7 +36,8 @@ def test_harmonize_and_records(spark):
     got = {r.raw_header: (r.column_name, r.mapped) for r in names.collect()}
     assert got[" DOC (ppm) "] == ("NPOC_ppm", True)
     assert got["Wind (m/s)"] == ("wind_m_s", False)
-    recs = WB.records(cells, names, "data", WB.OBSERVATION_COLUMNS).orderBy("row_no").collect()
+    recs_df = WB.records(cells, names, "data", WB.OBSERVATION_COLUMNS)
+    recs = recs_df.orderBy("row_no").collect()
     first = recs[0]
     assert first.station_id == "KB1" and first.layer == "S"
     assert first.NPOC_ppm is None  # "bdl" in the leftmost NPOC column wins and is not a number
@@ -44,7 +45,7 @@ def test_harmonize_and_records(spark):
     assert first.source_file == "Survey_1.xlsx" and first.workbook == "data/Survey_1.xlsx"
     assert recs[1].NPOC_ppm == 1.5
     assert recs[2].NPOC_ppm is None and recs[2].datetime == dt.datetime(2024, 3, 6, 10, 0)
-    kept = WB.first_per_key(spark.createDataFrame(recs), WB.OBSERVATION_KEY, W.OBS_ORDER)
+    kept = WB.first_per_key(recs_df, WB.OBSERVATION_KEY, W.OBS_ORDER)
     assert kept.count() == 2
     assert kept.filter(F.col("station_id") == "KB1").first().row_no == 2
 
@@ -98,3 +99,27 @@ def test_duplicate_keys_null_safe(spark):
                                   "station_registry_conflicts", "suggest_column_names", "detect_changed_records"])
 def test_jobs_run_on_tables(spark, small, name):
     assert getattr(W, name)(spark, small).count() >= 0
+
+
+def test_sentinel_round_trip(spark):
+    from tidewater.operators import observations as O
+    df = spark.createDataFrame([("A", None, None, dt.datetime(2020, 1, 2, 3, 4)), (None, 1.5, 7, None)],
+                               "station_id string, Temp_C double, year int, datetime timestamp_ntz")
+    stored = O.encode_sentinels(df)
+    assert stored.filter("Temp_C = -999999 and station_id = 'A' and datetime = '2020-01-02 03:04:00'").count() == 1
+    back = O.decode_sentinels(stored)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_custom_sheet_predicate(spark):
+    cells = spark.createDataFrame(survey_cells(), CELLS)
+    hdr = WB.header_cells(cells, data_sheet=lambda s: s.contains("WQ"), station_sheet=lambda s: s.contains("none"))
+    assert hdr.filter("target = 'data'").count() == 7 and hdr.filter("target = 'stations'").count() == 0
+
+
+def test_ingest_folders_with_user_profiles(spark, small):
+    from tidewater.operators import profiles as P
+    cells = spark.read.parquet(f"{small}/sheet_cells.parquet")
+    out = P.ingest_folders(cells, {"PPinput/": P.phosphorus, "NUTinput/": P.nutrients})
+    assert set(r.instrument for r in out.select("instrument").distinct().collect()) <= {"PP", "NUT"}
+    assert out.count() == P.phosphorus(cells).count() + P.nutrients(cells).count()

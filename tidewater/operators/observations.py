@@ -41,6 +41,24 @@ def decode_sentinels(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
+def encode_sentinels(df: DataFrame) -> DataFrame:
+    """The stored form of a table: null numbers become -999999 and null text "-999999".
+
+    Timestamps are written as ``yyyy-MM-dd HH:mm:ss`` text, the sentinel when missing.
+    """
+    out = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+            c = F.coalesce(F.date_format(c, "yyyy-MM-dd HH:mm:ss"), F.lit(C.SENTINEL_TEXT))
+        elif isinstance(field.dataType, T.StringType):
+            c = F.coalesce(c, F.lit(C.SENTINEL_TEXT))
+        elif isinstance(field.dataType, T.NumericType):
+            c = F.coalesce(c, F.lit(C.SENTINEL).cast(field.dataType))
+        out.append(c.alias(field.name))
+    return df.select(*out)
+
+
 def long_values(obs: DataFrame, ids: list[str], variables: list[str] | None = None) -> DataFrame:
     """One row per observation row and variable, value null where missing."""
     variables = variables or [v for v in MEASUREMENTS if v in obs.columns]

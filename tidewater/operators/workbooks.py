@@ -10,6 +10,8 @@ is small and fixed, and Spark broadcasts it by its measured size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,9 +71,18 @@ def classify_sheets(cells: DataFrame) -> DataFrame:
             .select("source_file", "sheet", "is_data", "is_station", "n_cells"))
 
 
-def header_cells(cells: DataFrame) -> DataFrame:
-    """Row-1 cells of the data and station sheets, one row per target they feed."""
+def header_cells(cells: DataFrame, data_sheet: Callable[[Column], Column] | None = None,
+                 station_sheet: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Row-1 cells of the data and station sheets, one row per target they feed.
+
+    ``data_sheet`` and ``station_sheet`` replace the default sheet-name tests
+    with a predicate on the sheet name column.
+    """
     is_data, is_station = sheet_kind("sheet")
+    if data_sheet is not None:
+        is_data = data_sheet(F.col("sheet"))
+    if station_sheet is not None:
+        is_station = station_sheet(F.col("sheet"))
     hdr = cells.filter(F.col("row_no") == 1).withColumn("_d", is_data).withColumn("_s", is_station)
     data = hdr.filter("_d").withColumn("target", F.lit("data"))
     stations = hdr.filter("_s").withColumn("target", F.lit("stations"))
