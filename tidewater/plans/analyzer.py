@@ -130,7 +130,7 @@ def approx_distinct_samples(spark: SparkSession, tables_dir: str, rsd: float = 0
                  F.count("*").alias("n_lines")))
 
 
-# The same results in DuckDB SQL, as an independent check:  the curve fits and the per-sample reduction, over
+# The same results in DuckDB SQL, as an independent check of the curve fits and the per-sample reduction, over
 # the injections table registered as a view.
 _KEPT_LINES_SQL = """
 lines AS (SELECT DISTINCT ON (source_file, line_no) * FROM injections),

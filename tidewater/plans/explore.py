@@ -167,7 +167,7 @@ def approx_station_medians(spark: SparkSession, tables_dir: str, accuracy: int =
                  F.percentile_approx("value", 0.5, accuracy).alias("approx_median")))
 
 
-# The same results in DuckDB SQL, as an independent check:  the per-station statistics over the stored
+# The same results in DuckDB SQL, as an independent check of the per-station statistics over the stored
 # observation table registered as a view.
 STATION_STATISTICS_SQL = """
 WITH obs AS (
