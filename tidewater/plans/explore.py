@@ -187,3 +187,19 @@ stats AS (
 SELECT station_id, variable, statistic, value
 FROM stats UNPIVOT INCLUDE NULLS (value FOR statistic IN (mean, median, min, max, std, count))
 """
+
+# The same results in DuckDB SQL, as an independent check of the across-station summary.
+STATION_STATS_SUMMARY_SQL = "WITH per_station AS (" + STATION_STATISTICS_SQL + """)
+SELECT variable, statistic, count(value) AS n_stations, median(value) AS median_value,
+       min(value) AS min_value, max(value) AS max_value
+FROM per_station GROUP BY variable, statistic
+"""
+
+# The same results in DuckDB SQL, as an independent check of the station projection.
+PROJECT_STATIONS_SQL = """
+WITH s AS (SELECT station_id, nullif(longitude, -999999) AS longitude, nullif(latitude, -999999) AS latitude
+           FROM stored_stations)
+SELECT station_id, longitude, latitude, 6378137 * radians(longitude) AS x,
+       6378137 * ln(tan(pi() / 4 + radians(latitude) / 2)) AS y
+FROM s
+"""

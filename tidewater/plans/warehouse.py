@@ -277,3 +277,12 @@ def replayed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     versions, stored, _ = replay_versions(spark, tables_dir)
     last = WB.first_per_key(versions.withColumn("_neg", -F.col("step")), WB.OBSERVATION_KEY, ["_neg"])
     return U.merged(last.select(*stored.columns), stored, WB.OBSERVATION_KEY)
+
+
+# The same results in DuckDB SQL, as an independent check of the sheet classification.
+SELECT_WORKBOOK_SHEETS_SQL = """
+SELECT source_file, sheet, contains(lower(trim(sheet)), 'master') AS is_data,
+       contains(lower(trim(sheet)), 'station') AS is_station, count(*) AS n_cells
+FROM sheet_cells WHERE starts_with(source_file, 'data/')
+GROUP BY source_file, sheet
+"""
