@@ -58,51 +58,47 @@ def _ntz(y, mo, d, h, mi, s) -> Column:
                                     h.try_cast("int"), mi.try_cast("int"), s.try_cast("int"))
 
 
+def _parts(c: Column, separators: str) -> tuple[Column, ...]:
+    """The fields of a text split on ``separators`` (a regex class), 1-based."""
+    arr = F.split(c, separators)
+    return tuple(F.try_element_at(arr, F.lit(i)) for i in range(1, 8))
+
+
 # Instrument clock texts: "M/D/YYYY h:mm:ss AM" (older) and "YYYY/MM/DD HH:MM:SS" (newer).
-US_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)$"
-ISO_SLASH_TIME = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{2}):(\d{2})$"
+US_TIME = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} (AM|PM)$"
+ISO_SLASH_TIME = r"^\d{4}/\d{1,2}/\d{1,2} \d{1,2}:\d{2}:\d{2}$"
 
 
 def instrument_time(c: str | Column) -> Column:
     """Parse instrument time text into a zone-less timestamp, row by row.
 
     The 12-hour US form is tried first, then the year-first 24-hour form;
-    anything else (or an impossible date) is null.
+    anything else (or an impossible date) is null.  Each form is checked with
+    one pattern match and then split once into its fields.
     """
     c = col(c)
-
-    def part(pattern, i):
-        return F.regexp_extract(c, pattern, i)
-
-    hour12 = part(US_TIME, 4).try_cast("int")
-    hour24 = F.when(part(US_TIME, 7) == "AM", F.when(hour12 == 12, 0).otherwise(hour12)) \
-        .otherwise(F.when(hour12 == 12, 12).otherwise(hour12 + 12))
-    us = F.when(c.rlike(US_TIME) & hour12.between(1, 12),
-                _ntz(part(US_TIME, 3), part(US_TIME, 1), part(US_TIME, 2),
-                     hour24, part(US_TIME, 5), part(US_TIME, 6)))
-    iso = F.when(c.rlike(ISO_SLASH_TIME),
-                 _ntz(part(ISO_SLASH_TIME, 1), part(ISO_SLASH_TIME, 2), part(ISO_SLASH_TIME, 3),
-                      part(ISO_SLASH_TIME, 4), part(ISO_SLASH_TIME, 5), part(ISO_SLASH_TIME, 6)))
+    p = _parts(c, "[/ :]")
+    hour12 = p[3].try_cast("int")
+    hour24 = hour12 % 12 + F.when(p[6] == "PM", 12).otherwise(0)
+    us = F.when(c.rlike(US_TIME) & hour12.between(1, 12), _ntz(p[2], p[0], p[1], hour24, p[4], p[5]))
+    iso = F.when(c.rlike(ISO_SLASH_TIME), _ntz(p[0], p[1], p[2], p[3], p[4], p[5]))
     return F.coalesce(us, iso)
 
 
-STORED_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+STORED_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def stored_datetime(c: str | Column) -> Column:
     """Parse the warehouse key text ``yyyy-MM-dd HH:mm:ss``; null otherwise."""
     c = col(c)
-
-    def part(i):
-        return F.regexp_extract(c, STORED_TIME, i)
-
-    return F.when(c.rlike(STORED_TIME), _ntz(part(1), part(2), part(3), part(4), part(5), part(6)))
+    p = _parts(c, "[- :]")
+    return F.when(c.rlike(STORED_TIME), _ntz(*p[:6]))
 
 
 # Survey dates: "YYYY-MM-DD" with an optional time part, or "M/D/YYYY".
-ISO_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})([ T].*)?$"
-US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-CLOCK = r"^(\d{1,2}):(\d{2})$"
+ISO_DATE = r"^\d{4}-\d{1,2}-\d{1,2}([ T].*)?$"
+US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
+CLOCK = r"^\d{1,2}:\d{2}$"
 
 
 def combine_datetime(date: str | Column, time_local: str | Column) -> Column:
@@ -110,15 +106,13 @@ def combine_datetime(date: str | Column, time_local: str | Column) -> Column:
     characters of ``time_local``; seconds are dropped, bad input is null."""
     d = strip(date)
     t = F.substring(col(time_local), 1, 5)
-    year = F.coalesce(F.when(d.rlike(ISO_DATE), F.regexp_extract(d, ISO_DATE, 1)),
-                      F.when(d.rlike(US_DATE), F.regexp_extract(d, US_DATE, 3)))
-    month = F.coalesce(F.when(d.rlike(ISO_DATE), F.regexp_extract(d, ISO_DATE, 2)),
-                       F.when(d.rlike(US_DATE), F.regexp_extract(d, US_DATE, 1)))
-    day = F.coalesce(F.when(d.rlike(ISO_DATE), F.regexp_extract(d, ISO_DATE, 3)),
-                     F.when(d.rlike(US_DATE), F.regexp_extract(d, US_DATE, 2)))
-    return F.when(t.rlike(CLOCK),
-                  _ntz(year, month, day, F.regexp_extract(t, CLOCK, 1),
-                       F.regexp_extract(t, CLOCK, 2), F.lit(0)))
+    dp = _parts(d, "[-/ T]")
+    tp = _parts(t, ":")
+    iso, us = d.rlike(ISO_DATE), d.rlike(US_DATE)
+    year = F.when(iso, dp[0]).when(us, dp[2])
+    month = F.when(iso, dp[1]).when(us, dp[0])
+    day = F.when(iso, dp[2]).when(us, dp[1])
+    return F.when(t.rlike(CLOCK), _ntz(year, month, day, tp[0], tp[1], F.lit(0)))
 
 
 def sample_label(name: str | Column, sample_id: str | Column) -> Column:
