@@ -31,19 +31,33 @@ def bag(rows, digits=6):
     return Counter(tuple(norm(v, digits) for v in r) for r in rows)
 
 
-def _sort_key(row):
-    return tuple((0, "") if v is None else (1, f"{v:.3e}") if isinstance(v, float) else (2, str(v)) for v in row)
+def _close(x, y, rel, abs_tol):
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol) or (math.isnan(x) and math.isnan(y))
+    return x == y
 
 
 def same_rows(got, expected, rel=1e-7, abs_tol=1e-9):
-    """True when both lists hold the same rows, floats compared with a tolerance."""
+    """True when both lists hold the same rows, floats compared with a tolerance.
+
+    Rows are grouped by their non-float fields and matched one to one within
+    a group, so near-equal floats cannot pair rows up in the wrong order.
+    """
     if len(got) != len(expected):
         return False
-    for a, b in zip(sorted(got, key=_sort_key), sorted(expected, key=_sort_key)):
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
-                if not (math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol) or (math.isnan(x) and math.isnan(y))):
-                    return False
-            elif x != y:
-                return False
+
+    def key(row):
+        return tuple(None if isinstance(v, float) else v for v in row)
+
+    groups = {}
+    for row in got:
+        groups.setdefault(key(row), []).append(row)
+    for row in expected:
+        candidates = groups.get(key(row), [])
+        for i, cand in enumerate(candidates):
+            if all(_close(x, y, rel, abs_tol) for x, y in zip(cand, row)):
+                del candidates[i]
+                break
+        else:
+            return False
     return True

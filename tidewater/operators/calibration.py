@@ -46,10 +46,10 @@ def fit_curves(lines: DataFrame, threshold: float = POOR_FIT_THRESHOLD) -> DataF
     """One row per (source_file, curve_id): the area-on-concentration line of
     its standards, whether it is poor, and its top standard."""
     std = F.col("is_standard")
-    return (lines.groupBy("source_file", "curve_id")
-            .agg(F.min("instrument").alias("instrument"),
-                 F.min_by("inj_analyte", "line_no").alias("analyte"),
-                 F.count_if(std).alias("n_standards"),
+    # instrument (one per run file) and the group analyte (one per group) are
+    # grouping keys, so only fixed-width numeric buffers are aggregated
+    return (lines.groupBy("source_file", "curve_id", "instrument", F.col("group_analyte").alias("analyte"))
+            .agg(F.count_if(std).alias("n_standards"),
                  *line_fit("area", "conc", std),
                  F.max(F.when(std, F.col("conc"))).alias("top_standard"))
             .withColumn("poor_curve", F.col("r_squared") < F.lit(threshold)))
@@ -147,12 +147,10 @@ def reduce_samples(lines: DataFrame, threshold: float = POOR_FIT_THRESHOLD) -> D
     grp = Window.partitionBy("source_file", "curve_id")
     ann = annotate_curves(lines, threshold)
     dev = F.max(F.when(is_high_check(), F.abs(F.col("top_standard") - F.col("conc")))).over(grp)
-    ann = (ann.withColumn("max_check_deviation_pct", F.try_divide(dev * 100.0, F.col("top_standard")))
-           .withColumn("_instrument", F.min("instrument").over(grp)))
-    return (sample_lines(ann).groupBy("source_file", "curve_id", "sample_name")
-            .agg(F.min("_instrument").alias("instrument"), F.min("group_analyte").alias("analyte"),
-                 F.avg("conc").alias("conc"), F.min("r_squared").alias("r_squared"),
-                 F.min("poor_curve").alias("poor_curve"),
-                 F.min("max_check_deviation_pct").alias("max_check_deviation_pct"))
+    ann = ann.withColumn("max_check_deviation_pct", F.try_divide(dev * 100.0, F.col("top_standard")))
+    # everything but conc is constant within a curve group, so it is carried as a key
+    keys = ["source_file", "curve_id", "sample_name", "instrument", F.col("group_analyte").alias("analyte"),
+            "r_squared", "poor_curve", "max_check_deviation_pct"]
+    return (sample_lines(ann).groupBy(*keys).agg(F.avg("conc").alias("conc"))
             .select("source_file", "curve_id", "instrument", "analyte", "sample_name", "conc",
                     "r_squared", "poor_curve", "max_check_deviation_pct"))

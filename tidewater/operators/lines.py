@@ -23,8 +23,13 @@ def by_file(inj: DataFrame) -> DataFrame:
 
 
 def distinct_lines(inj: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no); repeated copies of a line count once."""
-    return inj.dropDuplicates(["source_file", "line_no"])
+    """One row per (source_file, line_no); repeated copies of a line count once.
+
+    Lines equal in (source_file, line_no) are whole-row copies, so a plain
+    ``distinct`` keeps the same rows; it runs as a hash aggregate, where
+    picking one row per key would need a sort.
+    """
+    return inj.distinct()
 
 
 def not_rinse(c: str) -> F.Column:
