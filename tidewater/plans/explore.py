@@ -119,6 +119,11 @@ def overlay_years(overlay: DataFrame) -> DataFrame:
     return overlay.groupBy("station_id", "variable").agg(F.sort_array(F.collect_set("year")).alias("years"))
 
 
+def annual_overlay_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The years shown in each station's and variable's day-of-year overlay."""
+    return overlay_years(annual_overlay(spark, tables_dir))
+
+
 def station_variable_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value counts, first and last sampling time and years covered per station and variable."""
     obs = decoded_observations(spark, tables_dir).filter(F.col("station_id").isNotNull())
