@@ -104,9 +104,12 @@ def first_record_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored table decoded, one row per key (stored copies count once)."""
-    obs = O.decode_sentinels(read_table(spark, tables_dir, STORED_OBSERVATIONS))
-    return obs.dropDuplicates(WB.OBSERVATION_KEY)
+    """The stored table decoded, one row per key.
+
+    Stored rows equal in the key are whole-row copies, so ``distinct`` keeps
+    one of each as a hash aggregate.
+    """
+    return O.decode_sentinels(read_table(spark, tables_dir, STORED_OBSERVATIONS)).distinct()
 
 
 def detect_changed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
