@@ -108,3 +108,20 @@ def test_month_matrix(spark):
                                  "station_id string, variable string, datetime timestamp_ntz, value double")
     rows = O.month_matrix(long, ["station_id", "variable"]).collect()
     assert len(rows) == 1 and rows[0].m01 == 2.0 and rows[0].m02 is None
+
+
+def test_exact_median_matches_numpy_with_hot_group_and_ties(spark):
+    import random
+
+    import numpy as np
+    rng = random.Random(7)
+    rows = [("hot", float(rng.randint(0, 400)) / 4) for _ in range(5000)]  # many ties
+    rows += [("wide", rng.uniform(-1e6, 1e6)) for _ in range(301)]
+    rows += [("one", 3.5), ("two", 1.0), ("two", 2.0), ("same", 5.0), ("same", 5.0), ("same", 5.0)]
+    rows += [("tail", 0.0)] * 50 + [("tail", 1e9)]  # one far value squeezes the rest into bucket 0
+    rows += [("nulls", None), ("nulls", 4.0)]
+    df = spark.createDataFrame(rows, "k string, value double")
+    got = {r.k: r.median for r in O.exact_median(df, ["k"], "value", buckets=16).collect()}
+    for key in {k for k, _ in rows}:
+        vals = [v for k, v in rows if k == key and v is not None]
+        assert got[key] == pytest.approx(float(np.median(vals)), rel=1e-12), key

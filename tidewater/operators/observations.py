@@ -9,7 +9,7 @@ partial results cross the shuffle, however many rows one station holds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,10 +72,62 @@ def summary_columns(value: str = "value") -> list[Column]:
             F.max(v).alias("max"), F.stddev_samp(v).alias("std"), F.count(v).cast("double").alias("count")]
 
 
+MEDIAN_BUCKETS = 1024
+
+
+def exact_median(df: DataFrame, keys: list[str], value: str = "value",
+                 buckets: int = MEDIAN_BUCKETS) -> DataFrame:
+    """Exact median of ``value`` per key (mean of the two middle values when even).
+
+    No group is gathered in one place: rows are first counted per (key,
+    value) with partial aggregation; each key's value range is cut into
+    equal-width buckets whose counts locate the one or two buckets holding
+    the middle ranks; only the distinct values of those buckets are ranked,
+    with a window per (key, bucket).  Keys without values are absent.
+    """
+    v = F.col(value)
+    counts = df.filter(v.isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_c"))
+    ranges = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"), F.min(value).alias("_lo"),
+                                       F.max(value).alias("_hi"))
+    width = F.col("_hi") - F.col("_lo")
+    bucket = F.when(width > 0, F.least(F.floor((v - F.col("_lo")) / width * buckets).cast("int"),
+                                       F.lit(buckets - 1))).otherwise(F.lit(0))
+    placed = counts.join(ranges, keys).withColumn("_b", bucket)
+    order = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = (placed.groupBy(*keys, "_b", "_n").agg(F.sum("_c").alias("_bc"))
+                  .withColumn("_before", F.coalesce(F.sum("_bc").over(order), F.lit(0)))
+                  .withColumn("_k1", F.floor((F.col("_n") + 1) / 2))
+                  .withColumn("_k2", F.floor(F.col("_n") / 2) + 1))
+    def holds(k: str) -> Column:
+        return (F.col("_before") < F.col(k)) & (F.col(k) <= F.col("_before") + F.col("_bc"))
+
+    targets = per_bucket.filter(holds("_k1") | holds("_k2")).select(*keys, "_b", "_before", "_k1", "_k2")
+    within = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (placed.join(targets, [*keys, "_b"])
+              .withColumn("_hi_rank", F.col("_before") + F.sum("_c").over(within))
+              .withColumn("_lo_rank", F.col("_hi_rank") - F.col("_c") + 1))
+
+    def at(k):
+        return F.max(F.when((F.col("_lo_rank") <= F.col(k)) & (F.col(k) <= F.col("_hi_rank")), v))
+
+    return ranked.groupBy(*keys).agg(((at("_k1") + at("_k2")) / 2).alias("median"))
+
+
 def station_statistics(obs: DataFrame) -> DataFrame:
-    """Every statistic of every variable per station, in long form."""
-    stats = (long_values(obs.filter(F.col("station_id").isNotNull()), ["station_id"])
-             .groupBy("station_id", "variable").agg(*summary_columns()))
+    """Every statistic of every variable per station, in long form.
+
+    Mean, min, max, standard deviation and count are partial aggregates; the
+    exact median comes from ``exact_median``, which never gathers a station's
+    values in one task however many rows the station holds.
+    """
+    long = long_values(obs.filter(F.col("station_id").isNotNull()), ["station_id"])
+    v = F.col("value")
+    stats = long.groupBy("station_id", "variable").agg(
+        F.avg(v).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"),
+        F.stddev_samp(v).alias("std"), F.count(v).cast("double").alias("count"))
+    med = exact_median(long, ["station_id", "variable"])
+    stats = stats.join(med, ["station_id", "variable"], "left").select(
+        "station_id", "variable", *STATISTICS)
     return stats.unpivot(["station_id", "variable"], STATISTICS, "statistic", "value")
 
 
@@ -90,7 +142,6 @@ def across_stations(stats: DataFrame) -> DataFrame:
 def furthest_from_median(stats: DataFrame, summary: DataFrame, k: int = 5,
                          keys: tuple[str, ...] = ("variable", "statistic")) -> DataFrame:
     """The ``k`` stations whose value lies furthest from the median, ties by station id."""
-    from pyspark.sql import Window
     w = Window.partitionBy(*keys).orderBy(F.desc("abs_deviation"), F.asc("station_id"))
     return (stats.filter(F.col("value").isNotNull())
             .join(summary.select(*keys, "median_value"), list(keys))
