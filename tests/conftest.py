@@ -7,7 +7,7 @@ from tidewater.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "tidewater-tests", 4)
+    session = build_session("local[4]", "tidewater-tests", 4, {"spark.driver.memory": "6g"})
     yield session
     session.stop()
 
