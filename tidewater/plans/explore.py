@@ -137,9 +137,12 @@ def station_variable_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def variable_units(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quantity and unit of each measurement column, for axis and map labels."""
-    columns = read_table(spark, tables_dir, STORED_OBSERVATIONS).columns
-    names = spark.createDataFrame([(v,) for v in O.MEASUREMENTS if v in columns], "variable string")
+    """Quantity and unit of each measurement column, for axis and map labels.
+
+    The variables are those of the stored table's rows in long form.
+    """
+    obs = read_table(spark, tables_dir, STORED_OBSERVATIONS)
+    names = O.long_values(obs, []).select("variable").distinct()
     quantity, unit = C.split_variable("variable")
     return names.select("variable", quantity.alias("quantity"), unit.alias("unit"))
 
