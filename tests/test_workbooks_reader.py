@@ -4,7 +4,8 @@ import os
 import tempfile
 import zipfile
 
-from tidewater.sources.workbooks import read_workbooks
+from tidewater.operators import workbooks as WB
+from tidewater.sources.workbooks import read_workbooks, readable_cells, rejected_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -50,3 +51,16 @@ def test_reads_cells_of_nested_workbooks(spark):
                     ("data/archive/Survey_1.xlsx", "station info", 1, 27, "7")]
     bad = cells.filter("error is not null").collect()
     assert [r.source_file for r in bad] == ["data/broken.xlsx"]
+
+
+def test_read_cells_feed_the_sheet_jobs(spark):
+    root = tempfile.mkdtemp(prefix="books-")
+    os.makedirs(os.path.join(root, "data"))
+    write_xlsx(os.path.join(root, "data", "Survey_2.xlsx"))
+    with open(os.path.join(root, "data", "junk.xlsx"), "wb") as f:
+        f.write(b"PK not really")  # deliberately unreadable, made up for the test
+    cells = read_workbooks(spark, root)
+    sheets = WB.classify_sheets(readable_cells(cells)).collect()
+    assert sorted((r.sheet, r.is_data, r.is_station, r.n_cells) for r in sheets) == [
+        ("Master Data", True, False, 5), ("station info", False, True, 1)]
+    assert [r.source_file for r in rejected_workbooks(cells).collect()] == ["data/junk.xlsx"]

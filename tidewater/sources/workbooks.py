@@ -123,3 +123,13 @@ def read_workbooks(spark: SparkSession, root: str, relative_to: str | None = Non
     cells = files.mapInPandas(_cells_of_files, CELL_SCHEMA)
     rel = F.regexp_replace("source_file", "^(file:)?" + re.escape(base.replace("file:", "")), "")
     return cells.withColumn("source_file", rel)
+
+
+def readable_cells(cells: DataFrame) -> DataFrame:
+    """The cells of workbooks that could be read, in the ``sheet_cells`` layout."""
+    return cells.filter(F.col("error").isNull()).drop("error")
+
+
+def rejected_workbooks(cells: DataFrame) -> DataFrame:
+    """One row per workbook that could not be read, with the reason."""
+    return cells.filter(F.col("error").isNotNull()).select("source_file", "error")
