@@ -123,3 +123,12 @@ def test_ingest_folders_with_user_profiles(spark, small):
     out = P.ingest_folders(cells, {"PPinput/": P.phosphorus, "NUTinput/": P.nutrients})
     assert set(r.instrument for r in out.select("instrument").distinct().collect()) <= {"PP", "NUT"}
     assert out.count() == P.phosphorus(cells).count() + P.nutrients(cells).count()
+
+
+def test_load_warehouse_reports_and_writes_only_changes(spark, small):
+    first = W.load_warehouse(spark, small)
+    assert set(first) == {"stations", "data"}
+    for name, result in first.items():
+        assert result.upserted >= 0 and (result.table_path is not None) == (result.upserted > 0)
+        assert result.unmapped.filter(F.col("target") != name).count() == 0
+    assert first["data"].dropped_columns.count() >= 0

@@ -289,3 +289,41 @@ SELECT source_file, sheet, contains(lower(trim(sheet)), 'master') AS is_data,
 FROM sheet_cells WHERE starts_with(source_file, 'data/')
 GROUP BY source_file, sheet
 """
+
+
+class LoadResult:
+    """What one warehouse load did: its reports, the upsert count and the new table folder."""
+
+    def __init__(self, unmapped: DataFrame, duplicates: DataFrame, dropped_columns: DataFrame,
+                 upserted: int, table_path: str | None):
+        self.unmapped = unmapped
+        self.duplicates = duplicates
+        self.dropped_columns = dropped_columns
+        self.upserted = upserted
+        self.table_path = table_path
+
+
+def load_warehouse(spark: SparkSession, tables_dir: str, out_parent: str | None = None) -> dict[str, LoadResult]:
+    """Run the station and observation loads with every report.
+
+    For each table: headers missing from the alias table, records with
+    repeated keys, incoming columns the fixed schema drops (observations),
+    the number of new or changed keys, and the folder of the new table,
+    written only when some key changed.
+    """
+    audit = unmapped_header_audit(spark, tables_dir)
+    stations_final, stations_changes = load_stations(spark, tables_dir)
+    recs = survey_records(spark, tables_dir)
+    data_final, data_changes = load_observations(spark, tables_dir, recs=recs)
+    out = {}
+    for name, final, changes, dups, dropped in (
+            ("stations", stations_final, stations_changes,
+             duplicate_keys(station_records(spark, tables_dir), WB.STATION_KEY), None),
+            ("data", data_final, data_changes, duplicate_keys(recs, WB.OBSERVATION_KEY),
+             schema_drift_report(spark, tables_dir))):
+        n = U.count_upserted(changes)
+        path = U.write_table(spark, final, name, out_parent) if n > 0 else None
+        empty = spark.createDataFrame([], "column_name string, n_sheets bigint, n_values bigint")
+        out[name] = LoadResult(audit.filter(F.col("target") == name), dups,
+                               dropped if dropped is not None else empty, n, path)
+    return out
