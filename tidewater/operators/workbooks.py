@@ -2,10 +2,11 @@
 
 Workbooks arrive as long ``cells(source_file, sheet, row_no, col_no, value)``
 rows, one per non-empty cell, so headers are data and every sheet may have
-its own columns.  ``by_sheet`` hash-partitions cells on (source_file, sheet)
-once; header lookups, record pivots and per-sheet counts are all keyed on
-that pair plus more columns, so they reuse the one shuffle.  The alias table
-is small and fixed, and Spark broadcasts it by its measured size.
+its own columns.  Records are pivoted by (source_file, sheet, row_no), so a
+very large sheet is spread over many tasks; header lookups join on
+(source_file, sheet, col_no) against the header cells, a side Spark
+broadcasts by its measured size.  ``by_sheet`` co-locates whole sheets for
+callers whose sheets are known to be small.
 """
 
 from __future__ import annotations

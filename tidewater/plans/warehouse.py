@@ -23,7 +23,10 @@ STATION_ATTRS = ["station_type", "latitude", "longitude", "node_schism", "ave_de
 
 
 def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return WB.by_sheet(WB.field_cells(read_table(spark, tables_dir, SHEET_CELLS)))
+    # Field-workbook cells are not pre-partitioned by sheet: records are
+    # grouped by (workbook, sheet, row), which spreads one very large sheet
+    # over many tasks, and the header lookup is a small broadcast side.
+    return WB.field_cells(read_table(spark, tables_dir, SHEET_CELLS))
 
 
 def _aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
