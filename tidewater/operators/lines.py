@@ -22,13 +22,24 @@ def by_file(inj: DataFrame) -> DataFrame:
     return inj.repartition("source_file")
 
 
-def distinct_lines(inj: DataFrame) -> DataFrame:
+# Columns each family of jobs reads from the injection lines.
+CALIBRATION_COLUMNS = ["source_file", "line_no", "instrument", "sample_name", "sample_id", "origin",
+                       "cal_curve", "date_time", "inj_analyte", "area", "conc", "excluded"]
+RUN_COLUMNS = ["source_file", "line_no", "type", "analyte", "spl_no", "sample_name", "sample_id",
+               "date_time", "area", "conc", "excluded"]
+
+
+def distinct_lines(inj: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (source_file, line_no); repeated copies of a line count once.
 
-    Lines equal in (source_file, line_no) are whole-row copies, so a plain
-    ``distinct`` keeps the same rows; it runs as a hash aggregate, where
-    picking one row per key would need a sort.
+    Lines equal in (source_file, line_no) are whole-row copies, so after
+    projecting the ``columns`` a job needs (always with the key) a plain
+    ``distinct`` keeps one row per line.  It runs as a hash aggregate, and
+    the projection keeps the scan to those columns.
     """
+    if columns is not None:
+        keep = ["source_file", "line_no"] + [c for c in columns if c not in ("source_file", "line_no")]
+        inj = inj.select(*keep)
     return inj.distinct()
 
 
@@ -62,7 +73,7 @@ def assign_curves(kept: DataFrame) -> DataFrame:
 
 def prepared_lines(inj: DataFrame) -> DataFrame:
     """Distinct, kept and grouped lines, partitioned by file."""
-    return assign_curves(kept_lines(distinct_lines(by_file(inj))))
+    return assign_curves(kept_lines(distinct_lines(by_file(inj.select(*CALIBRATION_COLUMNS)))))
 
 
 def with_time(df: DataFrame, source: str = "date_time", name: str = "ts") -> DataFrame:

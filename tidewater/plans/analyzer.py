@@ -54,7 +54,7 @@ def curve_fitted_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def instrument_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Instrument time text of every line parsed into one timestamp, failures flagged."""
-    lines = L.distinct_lines(read_table(spark, tables_dir, INJECTIONS))
+    lines = L.distinct_lines(read_table(spark, tables_dir, INJECTIONS), ["date_time"])
     return (lines.select("source_file", "line_no", "date_time")
             .withColumn("ts", C.instrument_time("date_time"))
             .withColumn("unparsed", F.col("date_time").isNotNull() & F.col("ts").isNull()))
@@ -70,7 +70,10 @@ def run_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run file: line counts by role, exclusions, rinses, curves and time range."""
     inj = read_table(spark, tables_dir, INJECTIONS)
     per_file = inj.groupBy("source_file").agg(F.count("*").alias("n_raw"))
-    lines = L.distinct_lines(L.by_file(inj)).withColumn("ts", C.instrument_time("date_time"))
+    summary_columns = ["instrument", "type", "excluded", "sample_name", "sample_id", "cal_curve",
+                       "date_time", "modified_at"]
+    lines = L.distinct_lines(L.by_file(inj.select("source_file", "line_no", *summary_columns))) \
+        .withColumn("ts", C.instrument_time("date_time"))
     rinse = (F.coalesce(F.col("sample_name").contains("Rinse"), F.lit(False))
              | F.coalesce(F.col("sample_id").contains("Rinse"), F.lit(False)))
     summary = lines.groupBy("source_file").agg(
