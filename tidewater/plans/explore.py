@@ -98,11 +98,14 @@ def station_series(spark: SparkSession, tables_dir: str, station: str | None = "
     """One station's (or, with ``station=None``, every station's) time series of
     one variable, with calendar parts; errors on an unknown variable or station."""
     check_variable(variable)
-    obs = decoded_observations(spark, tables_dir)
+    raw = read_table(spark, tables_dir, STORED_OBSERVATIONS)
     if station is not None:
-        obs = obs.filter(F.col("station_id") == station)
-        if obs.isEmpty():
-            raise ValueError(f"station {station!r} has no observations")
+        # the station filter goes on the stored text, so it reaches the scan;
+        # a real station id is never the sentinel, so this equals filtering after decoding
+        raw = raw.filter(F.col("station_id") == station)
+    obs = O.decode_sentinels(raw.select(*KEY, variable))
+    if station is not None and obs.isEmpty():
+        raise ValueError(f"station {station!r} has no observations")
     rows = obs.filter(F.col("datetime").isNotNull()).select(*KEY, F.col(variable).alias("value"))
     return O.with_calendar(rows).select("station_id", "datetime", "layer", "value", "year", "month", "dayofyear")
 
