@@ -214,3 +214,34 @@ SELECT station_id, longitude, latitude, 6378137 * radians(longitude) AS x,
        6378137 * ln(tan(pi() / 4 + radians(latitude) / 2)) AS y
 FROM s
 """
+
+_LONG_OBSERVATIONS_SQL = """
+WITH obs AS (
+  SELECT nullif(station_id, '-999999') AS station_id,
+         try_strptime(nullif(datetime, '-999999'), '%Y-%m-%d %H:%M:%S') AS dt,
+""" + ",\n".join(f"         nullif({v}, -999999) AS {v}" for v in O.MEASUREMENTS) + """
+  FROM stored_observations
+),
+long AS (
+  SELECT station_id, dt, variable, value FROM obs
+  UNPIVOT INCLUDE NULLS (value FOR variable IN (""" + ", ".join(O.MEASUREMENTS) + """))
+)"""
+
+# The same results in DuckDB SQL, as an independent check of the year-by-month matrix.
+MONTHLY_MEAN_MATRIX_SQL = _LONG_OBSERVATIONS_SQL + """
+SELECT station_id, variable, CAST(year(dt) AS INTEGER) AS year,
+""" + ",\n".join(f"       avg(value) FILTER (WHERE month(dt) = {m}) AS m{m:02d}" for m in range(1, 13)) + """
+FROM long WHERE dt IS NOT NULL
+GROUP BY station_id, variable, year(dt)
+HAVING count(value) > 0
+"""
+
+# The same results in DuckDB SQL, as an independent check of the sampling coverage.
+STATION_VARIABLE_COVERAGE_SQL = _LONG_OBSERVATIONS_SQL + """
+SELECT station_id, variable, count(*) AS n_rows, count(value) AS n_values,
+       min(dt) FILTER (WHERE value IS NOT NULL) AS first_time,
+       max(dt) FILTER (WHERE value IS NOT NULL) AS last_time,
+       count(DISTINCT year(dt)) FILTER (WHERE value IS NOT NULL) AS n_years
+FROM long WHERE station_id IS NOT NULL
+GROUP BY station_id, variable
+"""
