@@ -245,3 +245,39 @@ SELECT station_id, variable, count(*) AS n_rows, count(value) AS n_values,
 FROM long WHERE station_id IS NOT NULL
 GROUP BY station_id, variable
 """
+
+_TEXT_COLUMNS = ["unique_id", "cruise_id", "date", "time_local", "time_utc", "station_id", "station_type",
+                 "node_schism", "layer", "CTD_number", "Notes", "source_file"]
+_NUMBER_COLUMNS = ["year", "latitude", "longitude", "latitude_intended", "longitude_intended",
+                   "measurement_depth_m", "secchi_depth_m", "sonar_depth_m", "ave_depth_model_m", *O.MEASUREMENTS]
+
+# The same results in DuckDB SQL, as an independent check of the sentinel decoding.
+DECODE_STORED_OBSERVATIONS_SQL = "SELECT " + ", ".join(
+    [f"nullif({c}, '-999999') AS {c}" for c in _TEXT_COLUMNS]
+    + [f"nullif({c}, -999999) AS {c}" for c in _NUMBER_COLUMNS]
+    + ["try_strptime(nullif(datetime, '-999999'), '%Y-%m-%d %H:%M:%S') AS datetime"]) + " FROM stored_observations"
+
+# The same results in DuckDB SQL, as an independent check of the day-of-year overlay.
+ANNUAL_OVERLAY_SQL = """
+WITH obs AS (
+  SELECT nullif(station_id, '-999999') AS station_id, nullif(layer, '-999999') AS layer,
+         try_strptime(nullif(datetime, '-999999'), '%Y-%m-%d %H:%M:%S') AS datetime,
+""" + ",\n".join(f"         nullif({v}, -999999) AS {v}" for v in O.MEASUREMENTS) + """
+  FROM stored_observations
+)
+SELECT station_id, variable, datetime, layer, CAST(year(datetime) AS INTEGER) AS year,
+       CAST(month(datetime) AS INTEGER) AS month, CAST(dayofyear(datetime) AS INTEGER) AS dayofyear, value
+FROM (SELECT * FROM obs WHERE datetime IS NOT NULL)
+UNPIVOT (value FOR variable IN (""" + ", ".join(O.MEASUREMENTS) + """))
+"""
+
+# The same results in DuckDB SQL, as an independent check of the KB1 NPOC series.
+STATION_SERIES_SQL = """
+SELECT station_id, datetime, layer, value, CAST(year(datetime) AS INTEGER) AS year,
+       CAST(month(datetime) AS INTEGER) AS month, CAST(dayofyear(datetime) AS INTEGER) AS dayofyear
+FROM (SELECT nullif(station_id, '-999999') AS station_id, nullif(layer, '-999999') AS layer,
+             try_strptime(nullif(datetime, '-999999'), '%Y-%m-%d %H:%M:%S') AS datetime,
+             nullif(NPOC_ppm, -999999) AS value
+      FROM stored_observations WHERE station_id = 'KB1')
+WHERE datetime IS NOT NULL
+"""
