@@ -68,7 +68,10 @@ def brute_force_trend(values_by_month):
         v += (n * (n - 1) * (2 * n + 5) - sum(t * (t - 1) * (2 * t + 5) for t in ties.values())) / 18
     slopes.sort()
     k = len(slopes)
-    med = slopes[k // 2] if k % 2 else (slopes[k // 2 - 1] + slopes[k // 2]) / 2
+    if k == 0:
+        med = None
+    else:
+        med = slopes[k // 2] if k % 2 else (slopes[k // 2 - 1] + slopes[k // 2]) / 2
     z = 0.0 if s == 0 else (s - math.copysign(1, s)) / math.sqrt(v)
     return s, v, z, med
 
