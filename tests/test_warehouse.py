@@ -132,3 +132,24 @@ def test_load_warehouse_reports_and_writes_only_changes(spark, small):
         assert result.upserted >= 0 and (result.table_path is not None) == (result.upserted > 0)
         assert result.unmapped.filter(F.col("target") != name).count() == 0
     assert first["data"].dropped_columns.count() >= 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_loaded_tables_have_unique_keys_and_no_sentinels(spark, data_root, folder):
+    import os
+    d = os.path.join(data_root, folder)
+    data = W.load_observation_warehouse(spark, d)
+    assert data.count() == data.select(*WB.OBSERVATION_KEY).distinct().count()
+    stations = W.load_station_warehouse(spark, d)
+    assert stations.count() == stations.select("station_id").distinct().count()
+    for df in (data, stations):
+        checks = []
+        for field in df.schema.fields:
+            kind = field.dataType.simpleString()
+            c = F.col(f"`{field.name}`")
+            if kind == "string":
+                checks.append(F.count_if(c == "-999999").alias(field.name))
+            elif kind in ("double", "int"):
+                checks.append(F.count_if(c == -999999).alias(field.name))
+        counts = df.agg(*checks).first().asDict()
+        assert all(v == 0 for v in counts.values()), counts
