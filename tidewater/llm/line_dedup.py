@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.frames import documents, packed, unpacked
+from tidewater.llm.frames import documents, packed, unpacked, written
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -44,8 +44,9 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", key: str = "doc_id",
         .withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
         .where(F.char_length("line") >= min_chars)
         .select("key", "version", "position", h1.alias("h1"), h2.alias("h2")))
-    shared = (lines.groupBy("h1", "h2").agg(F.count_distinct("key").alias("docs"), F.max("key").alias("keeper"))
-              .where(F.col("docs") >= min_docs).select("h1", "h2", "keeper"))
+    # Written, so that the join knows the size: broadcast while small, otherwise shuffled with frequent lines split.
+    shared = written(lines.groupBy("h1", "h2").agg(F.count_distinct("key").alias("docs"), F.max("key").alias("keeper"))
+                     .where(F.col("docs") >= min_docs).select("h1", "h2", "keeper"), "shared-lines")
     dropped = (lines.join(shared, ["h1", "h2"]).where(~F.col("key").eqNullSafe(F.col("keeper")))
                .groupBy("key", "version").agg(F.array_sort(F.collect_set("position")).alias("dropped")))
     frame = frame.withColumns({"key": F.col("row")[key], "version": F.xxhash64(body)}).alias("a")
