@@ -51,46 +51,68 @@ def node(own: np.ndarray) -> int:
     return int.from_bytes(blake2b(own.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def parity_bits(own: np.ndarray) -> bytes:
+    """A bit sketch: each shingle flips one bit of at least twice as many as there are shingles.
+
+    Two sketches differ in at most as many bits as the sets differ in
+    shingles.  A longer sketch folds onto a shorter one by XOR of its halves.
+    """
+    size = max(64, 1 << (2 * len(own) - 1).bit_length()) if len(own) else 64
+    return np.packbits(np.bincount((own & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).tobytes()
+
+
+def may_be_similar(x: bytes, y: bytes, n: int) -> bool:
+    """Whether two sketches allow sets with ``n`` shingles in sum to be linked."""
+    a, b = (np.frombuffer(v, dtype=np.uint64) for v in (x, y))
+    while len(a) != len(b):
+        long = a if len(a) > len(b) else b
+        folded = long[:len(long) // 2] ^ long[len(long) // 2:]
+        a, b = (folded, b) if long is a else (a, folded)
+    return int(np.bitwise_count(a ^ b).sum()) <= n * (OF - SHARED) // (OF + SHARED)
+
+
 def profiles(docs: DataFrame) -> DataFrame:
-    """For each row of ``docs`` (key, version, text) its set's size and node; and counts of repeated shingles.
+    """For each row of ``docs`` (key, version, text) its set's size, node and bit sketch; and counts of repeated shingles.
 
     Rows with ``shingle`` count the documents of different sets that hold it
     in one part of the input; only repeated ones are told.
     """
     kind = docs.schema["key"].dataType.simpleString()
+    names = ["key", "version", "n_shingles", "node", "bits", "shingle", "n_docs"]
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size, seen = [], 0, set()
 
         def repeated() -> pa.RecordBatch:
             shingles, n = np.unique(np.concatenate(gathered), return_counts=True)
-            often = n > 2
+            often = n > 1
             rows = pa.nulls(int(often.sum()), pa.int64())
             return pa.RecordBatch.from_arrays(
-                [pa.nulls(len(rows), batch.column(0).type), rows, rows, rows, pa.array(shingles[often].view(np.int64)), pa.array(n[often])],
-                ["key", "version", "n_shingles", "node", "shingle", "n_docs"])
+                [pa.nulls(len(rows), batch.column(0).type), rows, rows, rows, pa.nulls(len(rows), pa.binary()), pa.array(shingles[often].view(np.int64)), pa.array(n[often])],
+                names)
 
         for batch in source:
             for first, to in w.slices(batch.column(2)):
                 every, bounds = shingle_sets(batch.column(2).slice(first, to - first))
-                nodes = []
+                nodes, bits = [], []
                 for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
                     nodes.append(node(every[a:b]))
+                    bits.append(parity_bits(every[a:b]))
                     if nodes[-1] not in seen:
                         seen.add(nodes[-1])
                         gathered.append(every[a:b])
                         size += b - a
                 nothing = pa.nulls(to - first, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(i).slice(first, to - first) for i in (0, 1)), pa.array(np.diff(bounds)), pa.array(nodes, pa.int64()), nothing, nothing],
-                    ["key", "version", "n_shingles", "node", "shingle", "n_docs"])
+                    [*(batch.column(i).slice(first, to - first) for i in (0, 1)), pa.array(np.diff(bounds)), pa.array(nodes, pa.int64()), pa.array(bits, pa.binary()), nothing, nothing],
+                    names)
                 if size >= GATHERED:
                     yield repeated()
                     gathered, size, seen = [], 0, set()
         if size:
             yield repeated()
 
-    return docs.mapInArrow(batches, f"key {kind}, version bigint, n_shingles bigint, node bigint, shingle bigint, n_docs bigint")
+    return docs.mapInArrow(batches, f"key {kind}, version bigint, n_shingles bigint, node bigint, bits binary, shingle bigint, n_docs bigint")
 
 
 def bands(n: int) -> list[tuple[int, int]]:
@@ -210,8 +232,26 @@ def sets_of(docs: DataFrame, versions: DataFrame) -> DataFrame:
     return docs.join(small_side(versions), "version", "left_semi").select("text").mapInArrow(batches, "node bigint, shingles binary")
 
 
-def links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are similar enough."""
+def candidates(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes whose bit sketches (node, n, bits) differ little enough."""
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            keep = [may_be_similar(x.as_py(), y.as_py(), n.as_py()) for x, y, n in zip(*(batch.column(i) for i in (2, 3, 4)))]
+            yield pa.RecordBatch.from_arrays([batch.column(i).filter(pa.array(keep, pa.bool_())) for i in (0, 1)], ["a", "b"])
+
+    both = (pairs.join(sketches.select(F.col("node").alias("a"), F.col("bits").alias("x"), F.col("n").alias("m")), "a")
+            .join(sketches.select(F.col("node").alias("b"), F.col("bits").alias("y"), "n"), "b"))
+    least = F.least("m", "n") * OF >= F.greatest("m", "n") * SHARED
+    return both.where(least).select("a", "b", "x", "y", (F.col("m") + F.col("n")).alias("n")).mapInArrow(batches, "a bigint, b bigint")
+
+
+def links(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets are similar enough, compared in full."""
+    pairs = written(candidates(pairs, sketches), "candidates")
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    found = sets_of(texts, sketches.join(nodes, "node", "left_semi").select("version"))
+    sets = written(found.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
@@ -224,23 +264,75 @@ def links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
-    return both.select("a", "b", "x", "y").mapInArrow(batches, "a bigint, b bigint")
+    return written(both.select("a", "b", "x", "y").mapInArrow(batches, "a bigint, b bigint"), "links")
 
 
-def best_partners(met: DataFrame) -> DataFrame:
-    """For each node the one it most often meets among the first of each word."""
-    firsts = met.groupBy("word").agg(F.min("node").alias("b"))
-    found = met.join(firsts, "word").where("node != b").groupBy(F.col("node").alias("a"), "b").count()
-    return found.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+def different_meetings(met: DataFrame) -> DataFrame:
+    """``met`` with one word for each group of nodes: words on which the same nodes meet tell the same."""
+    groups = met.groupBy("word").agg(*[F.sum(F.xxhash64(F.lit(seed), "node").cast("decimal(38,0)")).alias(f"sum{seed}") for seed in (1, 2)])
+    return met.join(groups.groupBy("sum1", "sum2").agg(F.min("word").alias("word")).select("word"), "word")
 
 
-def open_pairs(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs that meet on a word and are not in one component yet."""
-    placed = met.join(groups, "node", "left").select("word", "node", F.coalesce("component", "node").alias("component"))
+def open_words(met: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """(word, node, component) of the words on which several components meet."""
+    placed = met.withColumn("component", F.col("node"))
+    if groups is not None:
+        placed = met.join(groups, "node", "left").select("word", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("word").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("word")
-    left = written(placed.join(mixed, "word"), "open-words")
+    return written(placed.join(mixed, "word"), "open-words")
+
+
+def pairs_left(left: DataFrame) -> int:
+    """How many pairs of different components meet, counted for each word."""
+    sizes = left.groupBy("word", "component").count().groupBy("word").agg(F.sum("count").alias("n"), F.sum(F.col("count") ** 2).alias("own"))
+    return int(sizes.agg(F.sum(F.col("n") ** 2 - F.col("own"))).first()[0] or 0) // 2
+
+
+def best_partners(left: DataFrame, turn: int) -> DataFrame:
+    """For each node one of another component that it often meets, among one hub for each word.
+
+    Hubs change with ``turn``.
+    """
+    hubs = left.groupBy("word").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "word", "node").alias("draw"), "node", "component")).alias("hub"))
+    found = left.join(hubs, "word").where("component != hub.component").groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).count()
+    return found.groupBy("a").agg(F.max(F.struct("count", F.xxhash64("a", "b").alias("draw"), "b"))["b"].alias("b"))
+
+
+def open_pairs(left: DataFrame) -> DataFrame:
+    """All pairs of different components that meet on a word.
+
+    Copies of one text meet on many words.  Each word therefore has a cover,
+    the largest group that one of its nodes is in, and leaves the pairs that
+    are in the cover as well to that one.
+    """
+    sized = left.join(left.groupBy("word").agg(F.count("node").alias("n"), F.min(F.struct(F.xxhash64("node").alias("draw"), "node"))["node"].alias("hub")), "word")
+    homes = sized.groupBy(F.col("node").alias("hub")).agg(F.max(F.struct("n", "word"))["word"].alias("cover"))
+    covers = sized.where("node = hub").select("word", "hub").join(homes, "hub").where("cover != word").select("word", "cover")
+    covered = (left.join(covers, "word").select("word", "node", "cover")
+               .join(left.select(F.col("word").alias("cover"), "node"), ["cover", "node"]).select("word", "node"))
+    new = written(left.join(covered, ["word", "node"], "left_anti"), "new-meetings")
     right = left.select("word", F.col("node").alias("b"), F.col("component").alias("other"))
-    return left.join(right, "word").where("component < other").select(F.col("node").alias("a"), "b").distinct()
+    return (new.join(right, "word").where("component != other")
+            .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
+
+
+def all_links(met: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Links that connect whatever the links between all nodes that meet connect.
+
+    Large groups of copies are joined over hubs first, as long as that helps;
+    then every pair that still lies in two components is compared.
+    """
+    found, left = None, open_words(met, None)
+    before = pairs_left(left)
+    for turn in range(16):
+        new = links(best_partners(left, turn), texts, sketches)
+        found = new if found is None else written(found.union(new), "links")
+        left = open_words(met, components(found))
+        now = pairs_left(left)
+        if now <= 20 * left.count() or turn > 2 and now > 0.8 * before:
+            break
+        before = now
+    return found.union(links(open_pairs(left), texts, sketches))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -262,12 +354,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
              .where(F.col("n") >= max(COMMON, -(-total // MOST_COMMON))).select("shingle").toArrow())
     common = often["shingle"].to_numpy().view(np.uint64)
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // (2 * GATHERED) + 1)
-    met = written(meetings(texts, common, buckets), "shared-words")
-    versions = rows.join(met.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("version").alias("version"))
-    sets = written(sets_of(texts, versions.select("version")).groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
-    near = written(links(best_partners(met), sets), "links")
-    more = links(open_pairs(met, components(near)), sets)
-    groups = components(near.union(more))
+    met = written(different_meetings(written(meetings(texts, common, buckets), "shared-words")), "different-words")
+    sketches = rows.join(met.select("node").distinct(), "node", "left_semi")
+    sketches = written(sketches.groupBy("node").agg(F.min_by(F.struct("version", "bits", F.col("n_shingles").alias("n")), "version").alias("s")).select("node", "s.*"), "bit-sketches")
+    groups = components(all_links(met, texts, sketches))
     placed = rows.join(groups, "node", "left").select("key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("group"))
     smallest = placed.where("group is not null").groupBy("group").agg(F.min("key").alias("component_id"))
     return placed.join(smallest, "group", "left").select(
