@@ -34,7 +34,7 @@ GATHERED = 4_000_000
 class Model(NamedTuple):
     """Log-probabilities; row 0 is the background, row 1 the target."""
 
-    #: Hashes of the vocabulary, sorted; word i + 1, and 0 for any other word.
+    #: Hashes of the vocabulary, sorted as signed numbers; word i + 1, and 0 for any other word.
     words: np.ndarray
     single: np.ndarray
     #: first * (vocabulary + 1) + second of the known pairs, sorted.
@@ -43,8 +43,10 @@ class Model(NamedTuple):
 
 
 def word_numbers(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """Places of ``hashes`` in ``vocabulary`` (sorted as signed numbers) from 1, and 0 for other words."""
     if not len(vocabulary):
         return np.zeros(len(hashes), dtype=np.int64)
+    hashes = hashes.view(np.int64)
     at = np.searchsorted(vocabulary, hashes)
     at[at == len(vocabulary)] = 0
     return np.where(vocabulary[at] == hashes, at + 1, 0)
