@@ -54,8 +54,9 @@ def blank_to_null(c: str | Column) -> Column:
 
 
 def _ntz(y, mo, d, h, mi, s) -> Column:
-    return F.try_make_timestamp_ntz(y.try_cast("int"), mo.try_cast("int"), d.try_cast("int"),
+    made = F.try_make_timestamp_ntz(y.try_cast("int"), mo.try_cast("int"), d.try_cast("int"),
                                     h.try_cast("int"), mi.try_cast("int"), s.try_cast("int"))
+    return F.when(s.try_cast("int") < 60, made)  # second 60 would become the next minute
 
 
 def _parts(c: Column, separators: str) -> tuple[Column, ...]:

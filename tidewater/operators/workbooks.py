@@ -113,11 +113,15 @@ def unmapped_headers(headers: DataFrame, aliases: DataFrame) -> DataFrame:
             .withColumn("n_locations", F.size("locations").cast("bigint")))
 
 
-def record_cells(cells: DataFrame, names: DataFrame, target: str) -> DataFrame:
-    """Cells below the header of the sheets of ``target``, with their column name."""
+def record_cells(cells: DataFrame, names: DataFrame, target: str,
+                 chosen: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Cells below the header of the sheets of ``target``, with their column name.
+
+    ``chosen`` is the sheet-name test that ``header_cells`` was given, if any.
+    """
     cols = names.filter(F.col("target") == target).select("source_file", "sheet", "col_no", "column_name")
     is_data, is_station = sheet_kind("sheet")
-    sel = is_data if target == "data" else is_station
+    sel = chosen(F.col("sheet")) if chosen else is_data if target == "data" else is_station
     body = cells.filter((F.col("row_no") > 1) & sel)
     return body.join(cols, ["source_file", "sheet", "col_no"], "left")
 
