@@ -46,31 +46,27 @@ def _words(notice: str) -> list[str]:
     return "".join(c if c.isalnum() else " " for c in notice.lower()).split()
 
 
-def _starts(words: Column, phrase: str) -> Column:
-    """Numbers of the words where ``phrase`` starts."""
-    parts = phrase.split(" ")
-
-    def here(i: Column) -> Column:
-        found = F.get(words, i) == parts[0]
-        for k, part in enumerate(parts[1:], 1):
-            found = found & (F.get(words, i + k) == part)
-        return F.coalesce(found, F.lit(False))
-
-    return F.filter(F.sequence(F.lit(0), F.size(words) - 1), here)
+def _blanks(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
 
 
 def phrase_places(texts: DataFrame, phrases: dict[str, str]) -> DataFrame:
-    """``texts`` (with ``spaced``) and ``n_words``, ``n_base``, ``first_word``, ``last_word``, ``base``."""
-    padded = F.concat(F.lit(" "), "spaced", F.lit(" "))
-    n_words = F.when(F.col("spaced") == "", 0).otherwise(
-        F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" "), F.lit(""))) + 1)
-    none = F.array().cast("array<int>")
-    found = [F.when(F.contains("padded", F.lit(f" {p} ")), _starts(F.split("spaced", " "), p)).otherwise(none) for p in phrases]
-    labels = F.array_compact(F.array(*[F.when(F.contains("padded", F.lit(f" {p} ")), F.lit(label)) for p, label in phrases.items()]))
-    return (texts.withColumn("padded", padded)
-            .withColumns({"n_words": n_words.cast("long"), "places": F.concat(*found), "base": labels})
-            .withColumns({"n_base": F.size("places").cast("long"), "first_word": F.array_min("places").cast("long"), "last_word": F.array_max("places").cast("long")})
-            .drop("padded", "places"))
+    """``texts`` (with ``spaced``) and ``n_words``, ``n_base``, ``first_word``, ``last_word``, ``base``.
+
+    A text that holds a phrase is cut before each of its places; the blanks of
+    the first and last piece tell which words these are.
+    """
+    cuts = {f"cut{k}": F.when(F.contains("padded", F.lit(f" {p} ")), F.split("padded", f"(?<= )(?={p} )")) for k, p in enumerate(phrases)}
+    n_words = F.when(F.col("spaced") == "", 0).otherwise(_blanks(F.col("spaced")) + 1)
+    nothing = F.lit(None).cast("long")  # least and greatest take two columns or more
+    return (texts.withColumn("padded", F.concat(F.lit(" "), "spaced", F.lit(" ")))
+            .withColumns({"n_words": n_words.cast("long"), **cuts})
+            .withColumns({
+                "n_base": sum((F.coalesce(F.size(F.col(c)) - 1, F.lit(0)) for c in cuts), F.lit(0)).cast("long"),
+                "first_word": F.least(nothing, nothing, *[(_blanks(F.get(c, F.lit(0))) - 1).cast("long") for c in cuts]),
+                "last_word": F.greatest(nothing, nothing, *[F.col("n_words") - _blanks(F.element_at(c, -1)) for c in cuts]),
+                "base": F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.lit(label)) for c, label in zip(cuts, phrases.values())]))})
+            .drop("padded", *cuts))
 
 
 def containing_blocks(texts: DataFrame, notices: dict[str, str], threshold: float) -> DataFrame:
@@ -93,7 +89,10 @@ def containing_blocks(texts: DataFrame, notices: dict[str, str], threshold: floa
         ranked = [w for w in order if w in own]
         least = math.ceil(threshold * len(ranked) - 1e-9)
         starts += [(w, label, i, len(ranked), least, ranked) for i, w in enumerate(ranked[:len(ranked) - least + 1])]
-    prefixes = texts.sparkSession.createDataFrame(starts, "word string, notice string, at_notice int, n_notice int, least int, notice_words array<string>")
+    names = ("word", "notice", "at_notice", "n_notice", "least")
+    rows = [F.struct(*[F.lit(v).alias(n) for n, v in zip(names, s)], F.array(*map(F.lit, s[-1])).alias("notice_words")) for s in starts]
+    # As many rows as the notices have rare words.
+    prefixes = F.broadcast(texts.sparkSession.range(1).select(F.inline(F.array(*rows))))
     ordered = F.array(*map(F.lit, order))
     blocks = (
         words.where(F.arrays_overlap("words", F.array(*[F.lit(w) for w in sorted({s[0] for s in starts})])))
