@@ -353,7 +353,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     often = (told.where("shingle is not null").groupBy("shingle").agg(F.sum("n_docs").alias("n"))
              .where(F.col("n") >= max(COMMON, -(-total // MOST_COMMON))).select("shingle").toArrow())
     common = often["shingle"].to_numpy().view(np.uint64)
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // (4 * GATHERED) + 1)
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // GATHERED + 1)
     met = written(different_meetings(written(meetings(texts, common, buckets), "shared-words")), "different-words")
     sketches = rows.join(met.select("node").distinct(), "node", "left_semi")
     sketches = written(sketches.groupBy("node").agg(F.min_by(F.struct("version", "bits", F.col("n_shingles").alias("n")), "version").alias("s")).select("node", "s.*"), "bit-sketches")
