@@ -22,6 +22,12 @@ def _among_smaller(edges: DataFrame) -> DataFrame:
     return near.union(least.select("a", F.col("least").alias("b")))
 
 
+def _unsettled(edges: DataFrame) -> int:
+    """How many nodes hang on several others, or hang on one and carry others as well."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("carries")).union(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("carries").alias("carries")).where("hangs > 1 or hangs + carries > 1").count()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
 
@@ -30,11 +36,6 @@ def components(links: DataFrame) -> DataFrame:
     links change nothing, but a node linked with itself only is left out.
     """
     edges = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
-    state = None
-    while True:
-        edges = written(_among_smaller(written(_to_smallest(edges).distinct(), "links")).distinct(), "links")
-        now = tuple(edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == state:
-            break
-        state = now
+    while _unsettled(edges):
+        edges = written(_among_smaller(_to_smallest(edges).distinct()).distinct(), "links")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

@@ -129,15 +129,17 @@ def bands(n: int) -> list[tuple[int, int]]:
     return out
 
 
-def sketch(own: np.ndarray, common: np.ndarray) -> np.ndarray:
+def sketch(own: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """The sketch words on which a set meets others.
 
-    ``own`` is sorted, ``common`` tells which shingles to leave out.  Of each
-    band's sketch the first non-empty words are taken, as many as assure an
-    equal one.  A set that has too few, because most of its shingles are
-    common, also meets others of that kind on its first single shingles.
+    ``own`` is sorted; ``ranks`` is 0 for its rare shingles and numbers common
+    ones, which are left out, from the least frequent.  Of each band's sketch
+    the first non-empty words are taken, as many as assure an equal one.  A
+    set that has too few, because most of its shingles are common, also meets
+    others of that kind on single shingles, the rarest first: a quarter of
+    them and one more, since linked sets hold three quarters of each other.
     """
-    n, rare = len(own), own[~common]
+    n, rare = len(own), own[ranks == 0]
     out, dense = [], False
     for band, needed in bands(n):
         width = np.uint64(max(256, 1 << band))
@@ -151,7 +153,7 @@ def sketch(own: np.ndarray, common: np.ndarray) -> np.ndarray:
             out.append(w.mix(parity + place[firsts] * np.uint64(64) + np.uint64(band)))
         dense |= len(firsts) < needed
     if dense:
-        out.append(w.mix(own[:bands(n)[0][1]] ^ DENSE))
+        out.append(w.mix(own[np.argsort(ranks, kind="stable")[:n * (OF - SHARED) // OF + 1]] ^ DENSE))
     return np.concatenate(out)
 
 
@@ -178,21 +180,23 @@ def _packs(keys: np.ndarray, nodes: np.ndarray, buckets: int) -> pa.RecordBatch:
 
 
 def meetings(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
-    """(word, node) of every sketch word that several different sets share."""
-    sent = docs.sparkSession.sparkContext.broadcast(np.sort(common))
+    """(word, node) of every sketch word that several different sets share; ``common`` starts with the least frequent shingle."""
+    order = np.argsort(common)
+    sent = docs.sparkSession.sparkContext.broadcast((common[order], order + 1))
 
     def sketched(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, keys, nodes, size, seen = sent.value, [], [], 0, set()
+        (known, known_ranks), keys, nodes, size, seen = sent.value, [], [], 0, set()
         for batch in source:
             for first, to in w.slices(batch.column(0)):
                 every, bounds = shingle_sets(batch.column(0).slice(first, to - first))
-                left_out = np.zeros(len(every), dtype=bool)
+                ranks = np.zeros(len(every), dtype=np.int64)
                 if len(known):
-                    left_out = known[np.minimum(np.searchsorted(known, every), len(known) - 1)] == every
+                    place = np.minimum(np.searchsorted(known, every), len(known) - 1)
+                    ranks = np.where(known[place] == every, known_ranks[place], 0)
                 for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
                     if a < b and (own := node(every[a:b])) not in seen:
                         seen.add(own)
-                        keys.append(sketch(every[a:b], left_out[a:b]))
+                        keys.append(sketch(every[a:b], ranks[a:b]))
                         nodes.append(np.full(len(keys[-1]), own))
                         size += len(keys[-1])
                 if size >= GATHERED:
@@ -291,9 +295,15 @@ def pairs_left(left: DataFrame) -> int:
 def best_partners(left: DataFrame, turn: int) -> DataFrame:
     """For each node one of another component that it often meets, among one hub for each word.
 
-    Hubs change with ``turn``.
+    The first hubs are the nodes that meet on most words: in a group of edited
+    copies, those with the fewest edits.  Later ones are drawn anew each turn.
     """
-    hubs = left.groupBy("word").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "word", "node").alias("draw"), "node", "component")).alias("hub"))
+    if turn:
+        ranked = left.withColumn("place", F.lit(0))
+    else:
+        ranked = left.join(left.groupBy("node").agg((-F.count("word")).alias("place")), "node")
+    draw = F.xxhash64(F.lit(turn), "node")
+    hubs = ranked.groupBy("word").agg(F.min(F.struct("place", draw.alias("draw"), "node", "component")).alias("hub"))
     found = left.join(hubs, "word").where("component != hub.component").groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).count()
     return found.groupBy("a").agg(F.max(F.struct("count", F.xxhash64("a", "b").alias("draw"), "b"))["b"].alias("b"))
 
@@ -326,10 +336,11 @@ def all_links(met: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFram
     before = pairs_left(left)
     for turn in range(16):
         new = links(best_partners(left, turn), texts, sketches)
-        found = new if found is None else written(found.union(new), "links")
-        left = open_words(met, components(found))
+        groups = components(new if found is None else found.union(new))
+        found = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        left = open_words(met, groups)
         now = pairs_left(left)
-        if now <= 20 * left.count() or turn > 2 and now > 0.8 * before:
+        if now <= 20 * left.count() or turn and now > 0.5 * before:
             break
         before = now
     return found.union(links(open_pairs(left), texts, sketches))
@@ -351,7 +362,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     rows = told.where("shingle is null").drop("shingle", "n_docs")
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     often = (told.where("shingle is not null").groupBy("shingle").agg(F.sum("n_docs").alias("n"))
-             .where(F.col("n") >= max(COMMON, -(-total // MOST_COMMON))).select("shingle").toArrow())
+             .where(F.col("n") >= max(COMMON, -(-total // MOST_COMMON))).toArrow().sort_by([("n", "ascending"), ("shingle", "ascending")]))
     common = often["shingle"].to_numpy().view(np.uint64)
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // GATHERED + 1)
     met = written(different_meetings(written(meetings(texts, common, buckets), "shared-words")), "different-words")
