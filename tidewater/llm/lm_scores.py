@@ -1,7 +1,9 @@
 """Score documents by how much better a target language model predicts them than a background one.
 
 Both are bigram models over the same vocabulary with the same smoothing and
-pruning; only the texts they count differ.
+pruning; only the texts they count differ.  The frequent words and pairs are
+sent to every worker, the others stay in tables that the texts are joined to,
+so the models grow with the corpus.
 """
 
 from __future__ import annotations
@@ -20,116 +22,245 @@ from tidewater.sources.tables import read_table
 
 #: Times that a word or pair must occur in the corpus to be told from others.
 MIN_COUNT = 8
-#: Words, and pairs, that a model holds at most.  Larger corpora raise the
-#: count that an entry needs in proportion, so a model's size is bounded.
+#: Words, and pairs, that are sent to every worker at most.
 MOST_ENTRIES = 2_000_000
 #: Weight of the pair against the single word.
 PAIR_WEIGHT = 0.6
 #: Words that the background adds to what the target has counted.
 PRIOR_WORDS = 1000
-#: Keys that a task gathers before it sums them up.
+#: Keys, with what goes with them, that a task gathers before it sums them up.
 GATHERED = 4_000_000
+#: What a pair's probability needs of its words: counts of the first, probabilities of the second.
+OF_WORDS = ("first_n", "first_n_target", "second", "second_target")
+
+
+class Entries(NamedTuple):
+    """Keys, sorted as signed numbers, with two values each: for the background and the target."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``keys`` are here, and the values of these."""
+        if not len(self.keys):
+            return np.zeros(len(keys), dtype=bool), self.values
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = self.keys[at] == keys
+        return known, self.values[:, at[known]]
+
+
+class Vocabulary(NamedTuple):
+    """Counts of the frequent words, of all unknown words together, and of all words; ``size`` is the number of known words."""
+
+    held: Entries
+    unknown: np.ndarray
+    total: np.ndarray
+    size: int
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """Places of the words in ``held`` from 1, and 0 for other words."""
+        keys, hashes = self.held.keys, hashes.view(np.int64)
+        if not len(keys):
+            return np.zeros(len(hashes), dtype=np.int64)
+        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+        return np.where(keys[at] == hashes, at + 1, 0)
+
+    def held_counts(self, numbers: np.ndarray) -> np.ndarray:
+        n = np.where(numbers > 0, 0, self.unknown)
+        n[:, numbers > 0] = self.held.values[:, numbers[numbers > 0] - 1]
+        return n
+
+    def probabilities(self, n: np.ndarray) -> np.ndarray:
+        """Of words with counts ``n``."""
+        background = (n[0] + 1) / (self.total[0] + self.size + 1)
+        return np.stack([background, (n[1] + PRIOR_WORDS * background) / (self.total[1] + PRIOR_WORDS)])
+
+    def pair_keys(self, found: w.Words, own: Entries) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys of neighbouring words of the same text, the place of the second, and the counts of all words.
+
+        ``own`` has the known words that are not held.  The key of held and
+        unknown words tells their numbers, other keys are negative hashes.
+        """
+        numbers = self.numbers(found.hashes)
+        n = self.held_counts(numbers)
+        second = np.ones(len(numbers), dtype=bool)
+        second[found.bounds[:-1][found.bounds[:-1] < len(numbers)]] = False
+        at = np.flatnonzero(second)
+        keys = numbers[at - 1] * (len(self.held.keys) + 1) + numbers[at]
+        if len(own.keys):
+            rare, n[:, rare] = own.find(found.hashes.view(np.int64))
+            ids = np.where(rare, found.hashes, numbers.view(np.uint64))
+            a, b = w.numbers(2, 31)
+            hashed = w.mix(w.mix(ids[at - 1] * a) + ids[at] * b) | np.uint64(1 << 63)
+            keys = np.where(rare[at - 1] | rare[at], hashed.view(np.int64), keys)
+        return keys, at, n
 
 
 class Model(NamedTuple):
-    """Log-probabilities; row 0 is the background, row 1 the target."""
+    """The vocabulary, and what each known pair adds to the log-probability of its second word.
 
-    #: Hashes of the vocabulary, sorted as signed numbers; word i + 1, and 0 for any other word.
-    words: np.ndarray
-    single: np.ndarray
-    #: first * (vocabulary + 1) + second of the known pairs, sorted.
-    pairs: np.ndarray
-    paired: np.ndarray
+    ``rare_words`` (key, n, n_target) and ``rare_pairs`` (key, background,
+    target) are the tables of what is not held, None if everything is.
+    """
 
+    vocabulary: Vocabulary
+    pairs: Entries
+    rare_words: DataFrame | None
+    rare_pairs: DataFrame | None
 
-def word_numbers(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Places of ``hashes`` in ``vocabulary`` (sorted as signed numbers) from 1, and 0 for other words."""
-    if not len(vocabulary):
-        return np.zeros(len(hashes), dtype=np.int64)
-    hashes = hashes.view(np.int64)
-    at = np.searchsorted(vocabulary, hashes)
-    at[at == len(vocabulary)] = 0
-    return np.where(vocabulary[at] == hashes, at + 1, 0)
 
+def own_entries(own: pa.Array) -> Entries:
+    """The rare known words of some texts."""
+    found = own.flatten()
+    keys, at = np.unique(found.field("key").to_numpy(zero_copy_only=False).astype(np.int64), return_index=True)
+    return Entries(keys, np.stack([found.field(c).to_numpy(zero_copy_only=False)[at] for c in ("n", "n_target")]).astype(float))
 
-def pair_keys(numbers: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of neighbouring words of the same text, and the place of the second."""
-    second = np.ones(len(numbers), dtype=bool)
-    second[bounds[:-1][bounds[:-1] < len(numbers)]] = False
-    at = np.flatnonzero(second)
-    return numbers[at - 1] * (n + 1) + numbers[at], at
 
+def counts(docs: DataFrame, entries: Callable[[w.Words, pa.Array], tuple[np.ndarray, np.ndarray, list[np.ndarray]]], also: tuple[str, ...] = ()) -> DataFrame:
+    """(key, n, n_target) over all of ``docs`` (text, target, own); tasks sum up what they read first.
 
-def counts(docs: DataFrame, keys: Callable[[w.Words], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """(key, n, n_target) over all of ``docs`` (text, target); tasks sum up what they read first."""
+    ``entries`` gives keys, the places of their words and the columns ``also``, which equal keys share.
+    """
 
-    def summed(gathered: list[np.ndarray], flags: list[np.ndarray]) -> pa.RecordBatch:
-        found, at = np.unique(np.concatenate(gathered), return_inverse=True)
-        target = np.bincount(at, weights=np.concatenate(flags), minlength=len(found))
-        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(at, minlength=len(found))), pa.array(target.astype(np.int64))], ["key", "n", "n_target"])
+    def summed(gathered: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        keys, flags, *further = map(np.concatenate, zip(*gathered))
+        found, first, at = np.unique(keys, return_index=True, return_inverse=True)
+        target = np.bincount(at, weights=flags, minlength=len(found)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (found, np.bincount(at, minlength=len(found)), target, *[f[first] for f in further])], ["key", "n", "n_target", *also])
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered, flags, size = [], [], 0
+        gathered, size = [], 0
         for batch in source:
             target = batch.column(1).to_numpy(zero_copy_only=False)
             for a, b in w.slices(batch.column(0)):
                 found = w.words(batch.column(0).slice(a, b - a), w.PLAIN_WORDS)
-                own, at = keys(found)
-                gathered.append(own)
-                flags.append(np.repeat(target[a:b], np.diff(found.bounds))[at])
-                size += len(own)
+                keys, at, further = entries(found, batch.column(2).slice(a, b - a))
+                gathered.append((keys, np.repeat(target[a:b], np.diff(found.bounds))[at], *further))
+                size += len(keys) * (1 + len(further))
                 if size >= GATHERED:
-                    yield summed(gathered, flags)
-                    gathered, flags, size = [], [], 0
+                    yield summed(gathered)
+                    gathered, size = [], 0
         if size:
-            yield summed(gathered, flags)
+            yield summed(gathered)
 
-    parts = docs.mapInArrow(batches, "key bigint, n bigint, n_target bigint")
-    return parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+    parts = docs.mapInArrow(batches, ", ".join(["key bigint, n bigint, n_target bigint", *[f"{c} double" for c in also]]))
+    return parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"), *[F.max(c).alias(c) for c in also])
 
 
-def frequent(counted: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and counts (background, target) of the entries to hold.
+def split(known: DataFrame, total: float, values: tuple[str, str]) -> tuple[Entries, DataFrame | None]:
+    """The frequent entries of ``known`` (key, n and ``values``), and the table of the others if there are any.
 
     At most MOST_ENTRIES entries can each have a MOST_ENTRIES-th of ``total``.
     """
-    table = counted.where(F.col("n") >= max(MIN_COUNT, -(-total // MOST_ENTRIES))).toArrow()
+    rare = None
+    if known.count() > MOST_ENTRIES:
+        least = -(-int(total) // MOST_ENTRIES)
+        known, rare = known.where(F.col("n") >= least), known.where(F.col("n") < least)
+    table = known.select("key", *values).toArrow()
     keys = table["key"].to_numpy()
     order = np.argsort(keys)
-    return keys[order], np.stack([table["n"].to_numpy(), table["n_target"].to_numpy()])[:, order].astype(float)
+    return Entries(keys[order], np.stack([table[c].to_numpy() for c in values])[:, order].astype(float)), rare
+
+
+def with_own_words(frame: DataFrame, held: Entries, rare: DataFrame | None) -> DataFrame:
+    """``frame`` with ``own``: the words of ``text`` that ``rare`` knows, with their counts."""
+    none = F.array().cast("array<struct<key:bigint,n:bigint,n_target:bigint>>")
+    if rare is None:
+        return frame.withColumn("own", none)
+    sent = frame.sparkSession.sparkContext.broadcast(held.keys)
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            for a, b in w.slices(batch.column(1)):
+                found = w.words(batch.column(1).slice(a, b - a), w.PLAIN_WORDS)
+                hashes = found.hashes.view(np.int64)
+                other = ~Entries(sent.value, np.zeros((2, len(sent.value)))).find(hashes)[0]
+                text = np.repeat(np.arange(a, b), np.diff(found.bounds))[other]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), pa.array(hashes[other])], ["version", "key"])
+
+    asked = frame.select(F.xxhash64("text").alias("version"), "text").mapInArrow(batches, "version bigint, key bigint").distinct()
+    own = asked.join(rare, "key").groupBy("version").agg(F.collect_list(F.struct("key", "n", "n_target")).alias("own"))
+    joined = frame.join(own, F.xxhash64("text") == F.col("version"), "left")
+    return joined.select(*frame.columns, F.coalesce("own", none).alias("own"))
 
 
 def train(docs: DataFrame) -> Model:
     """Both models from ``docs``: text and target (boolean); the background counts every text."""
-    singles = written(counts(docs, lambda found: (found.hashes.view(np.int64), np.arange(len(found.hashes)))), "word-counts")
-    sums = singles.agg(F.sum("n"), F.sum("n_target")).first()
-    total = np.array([[x or 0] for x in sums], dtype=float)
-    vocabulary, n = frequent(singles, int(total[0, 0]))
-    size = len(vocabulary)
-    n = np.concatenate([total - n.sum(1, keepdims=True), n], axis=1)
-    background = (n[0] + 1) / (total[0] + size + 1)
-    target = (n[1] + PRIOR_WORDS * background) / (total[1] + PRIOR_WORDS)
-    single = np.stack([background, target])
-    pairs, both = frequent(counts(docs, lambda found: pair_keys(word_numbers(found.hashes, vocabulary), found.bounds, size)), int(total[0, 0]))
-    first, second = pairs // (size + 1), pairs % (size + 1)
-    paired = PAIR_WEIGHT * both / np.maximum(n[:, first], 1) + (1 - PAIR_WEIGHT) * single[:, second]
-    return Model(vocabulary, np.log(single), pairs, np.log(paired))
-
-
-def losses(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """Words of each text, and its loss per word under background and target."""
+    docs = docs.select("text", "target")
+    every = lambda found, _: (found.hashes.view(np.int64), np.arange(len(found.hashes)), [])
+    singles = written(counts(with_own_words(docs, None, None), every), "word-counts")
+    often = F.col("n") >= MIN_COUNT
+    sums = singles.agg(F.sum("n"), F.sum("n_target"), F.sum(F.when(often, F.col("n"))), F.sum(F.when(often, F.col("n_target"))), F.count_if(often)).first()
+    total, known = np.array([x or 0 for x in sums[:4]], dtype=float).reshape(2, 2, 1)
+    held, rare_words = split(singles.where(often).select("key", "n", "n_target"), total[0, 0], ("n", "n_target"))
+    vocabulary = Vocabulary(held, total - known, total, sums[4])
+    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    # Held words are known from the key, so only rare ones need the further columns.
+    also = OF_WORDS if rare_words is not None else ()
+
+    def pairs(found: w.Words, own: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        keys, at, n = sent.value.pair_keys(found, own_entries(own))
+        return keys, at, [*n[:, at - 1], *sent.value.probabilities(n[:, at])] if also else []
+
+    def added(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            keys, n, n_target, *of_words = (c.to_numpy() for c in batch.columns)
+            if not also:
+                first, second = np.divmod(keys, len(sent.value.held.keys) + 1)
+                of_words = [*sent.value.held_counts(first), *sent.value.probabilities(sent.value.held_counts(second))]
+            more = np.log1p(PAIR_WEIGHT / (1 - PAIR_WEIGHT) * np.stack([n, n_target]) / np.maximum(of_words[:2], 1) / of_words[2:])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, more)], ["key", "n", "background", "target"])
+
+    counted = counts(with_own_words(docs, held, rare_words), pairs, also).where(often)
+    both = written(counted.mapInArrow(added, "key bigint, n bigint, background double, target double"), "word-pairs")
+    held_pairs, rare_pairs = split(both, total[0, 0], ("background", "target"))
+    return Model(vocabulary, held_pairs, rare_words, rare_pairs)
+
+
+def losses(texts: pa.Array, own: pa.Array, vocabulary: Vocabulary, pairs: Entries) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Words of each text, its loss under background and target, and the keys of its pairs that are not in ``pairs``."""
     found = w.words(texts, w.PLAIN_WORDS)
     n = np.diff(found.bounds)
-    numbers = word_numbers(found.hashes, model.words)
-    logs = model.single[:, numbers]
-    keys, at = pair_keys(numbers, found.bounds, len(model.words))
+    keys, at, counted = vocabulary.pair_keys(found, own_entries(own))
+    logs = np.log(vocabulary.probabilities(counted))
     logs[:, at] += np.log(1 - PAIR_WEIGHT)
-    if len(model.pairs) and len(keys):
-        place = np.minimum(np.searchsorted(model.pairs, keys), len(model.pairs) - 1)
-        known = model.pairs[place] == keys
-        logs[:, at[known]] = model.paired[:, place[known]]
+    known, added = pairs.find(keys)
+    logs[:, at[known]] += added
     text = np.repeat(np.arange(len(n)), n)
-    return n, -np.stack([np.bincount(text, weights=x, minlength=len(n)) for x in logs]) / np.maximum(n, 1)
+    ends = np.searchsorted(text[at[~known]], np.arange(len(n) + 1))
+    return n, -np.stack([np.bincount(text, weights=x, minlength=len(n)) for x in logs]), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[~known]))
+
+
+def scored(frame: DataFrame, model: Model) -> DataFrame:
+    """``row`` of ``frame`` (row, text) with n_words, background and target (losses per word)."""
+    sent = frame.sparkSession.sparkContext.broadcast((model.vocabulary, model.pairs))
+    everything = model.rare_pairs is None
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            for a, b in w.slices(batch.column(1)):
+                n, (background, target), others = losses(batch.column(1).slice(a, b - a), batch.column(2).slice(a, b - a), *sent.value)
+                others = pa.nulls(b - a, others.type) if everything else others
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(n, pa.int64()), pa.array(background), pa.array(target), others],
+                                                 ["row", "n_words", "background", "target", "others"])
+
+    schema = widened(frame.select("row"), n_words="bigint", background="double", target="double", others="array<bigint>")
+    found = with_own_words(frame, model.vocabulary.held, model.rare_words).mapInArrow(batches, schema)
+    if not everything:
+        found = written(found.withColumn("id", F.monotonically_increasing_id()), "text-losses")
+        # A pair that is not held is rare in the corpus, so no key has many rows.
+        added = (found.select("id", F.explode("others").alias("key")).join(model.rare_pairs.withColumnsRenamed({"background": "b", "target": "t"}), "key")
+                 .groupBy("id").agg(F.sum("b").alias("b"), F.sum("t").alias("t")))
+        found = found.join(added, "id", "left").withColumns({
+            "background": F.col("background") - F.coalesce("b", F.lit(0.0)), "target": F.col("target") - F.coalesce("t", F.lit(0.0))})
+    per_word = lambda loss: F.when(F.col("n_words") > 0, F.col(loss) / F.col("n_words"))
+    return found.select("row", "n_words", per_word("background").alias("background"), per_word("target").alias("target"))
+
+
+def _with_losses(frame: DataFrame) -> DataFrame:
+    return unpacked(frame, n_words=F.col("n_words"), background_loss=F.col("background"), target_loss=F.col("target"),
+                    difference=F.col("target") - F.col("background"))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
@@ -139,21 +270,7 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     in nats per word; texts that are null or without words have null losses.
     Repeated rows stay, columns of these names are replaced.
     """
-    frame, names = packed(docs), docs.columns
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
-            texts = batch.column(0).field(names.index(text))
-            for a, b in w.slices(texts):
-                n, (background, target) = losses(texts.slice(a, b - a), sent.value)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(n, pa.int64()), pa.array(background, mask=n == 0), pa.array(target, mask=n == 0)],
-                    ["row", "n_words", "background_loss", "target_loss"])
-
-    scored = frame.mapInArrow(batches, widened(frame, n_words="bigint", background_loss="double", target_loss="double"))
-    return unpacked(scored, n_words=F.col("n_words"), background_loss=F.col("background_loss"), target_loss=F.col("target_loss"),
-                    difference=F.col("target_loss") - F.col("background_loss"))
+    return _with_losses(scored(packed(docs).withColumn("text", F.col("row")[text]), model))
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,4 +278,4 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir).select("doc_id", "text")
     good = read_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("good")).distinct()
     marked = docs.join(small_side(good), "doc_id", "left").select("text", F.coalesce("good", F.lit(False)).alias("target"))
-    return score(docs, train(marked)).drop("text")
+    return _with_losses(scored(docs.select(F.struct("doc_id").alias("row"), "text"), train(marked)))
