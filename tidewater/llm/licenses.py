@@ -34,6 +34,15 @@ NOTICES = {
     "mit-notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     "mit-release": "Released under the MIT License",
 }
+#: Words without which a text names another license or version, however much else it shares with the notice.
+TELLING_WORDS = {
+    "apache-2.0": "apache 2",
+    "cc-by-4.0": "creative commons attribution 4",
+    "cc-by-nc-4.0": "cc by nc 4",
+    "gpl-3.0": "gnu general public 3",
+    "gpl-notice": "gnu general public",
+    "mit-release": "mit",
+}
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -69,10 +78,10 @@ def phrase_places(texts: DataFrame, phrases: dict[str, str]) -> DataFrame:
             .drop("padded", *cuts))
 
 
-def containing_blocks(texts: DataFrame, notices: dict[str, str], threshold: float) -> DataFrame:
+def containing_blocks(texts: DataFrame, notices: dict[str, str], threshold: float, telling: dict[str, str]) -> DataFrame:
     """(key, version, notice, containment) of every notice with a block that holds ``threshold`` of its words.
 
-    ``texts`` has key, version and spaced.  A block is twice as many words as
+    The block must also hold all ``telling`` words of the notice.  ``texts`` has key, version and spaced.  A block is twice as many words as
     the longest notice has, and blocks overlap by half, so each passage of a
     notice's length lies whole in one.
     """
@@ -90,7 +99,8 @@ def containing_blocks(texts: DataFrame, notices: dict[str, str], threshold: floa
         least = math.ceil(threshold * len(ranked) - 1e-9)
         starts += [(w, label, i, len(ranked), least, ranked) for i, w in enumerate(ranked[:len(ranked) - least + 1])]
     names = ("word", "notice", "at_notice", "n_notice", "least")
-    rows = [F.struct(*[F.lit(v).alias(n) for n, v in zip(names, s)], F.array(*map(F.lit, s[-1])).alias("notice_words")) for s in starts]
+    rows = [F.struct(*[F.lit(v).alias(n) for n, v in zip(names, s)], F.array(*map(F.lit, s[-1])).alias("notice_words"),
+                     F.array(*map(F.lit, _words(telling.get(s[1], "")))).cast("array<string>").alias("telling")) for s in starts]
     # As many rows as the notices have rare words.
     prefixes = F.broadcast(texts.sparkSession.range(1).select(F.inline(F.array(*rows))))
     ordered = F.array(*map(F.lit, order))
@@ -106,22 +116,23 @@ def containing_blocks(texts: DataFrame, notices: dict[str, str], threshold: floa
     shared = F.size(F.array_intersect("block", "notice_words"))
     return (placed.join(prefixes, "word")
             .where((F.size("block") >= F.col("least")) & (reachable >= F.col("least")))
-            .where(shared >= F.col("least"))
+            .where((shared >= F.col("least")) & (F.size(F.array_except("telling", "block")) == 0))
             .groupBy("key", "version", "notice").agg(F.max(shared / F.col("n_notice")).alias("containment")))
 
 
 def find_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", phrases: dict[str, str] = PHRASES,
-                  notices: dict[str, str] = NOTICES, threshold: float = 0.85) -> DataFrame:
+                  notices: dict[str, str] = NOTICES, threshold: float = 0.85, telling: dict[str, str] = TELLING_WORDS) -> DataFrame:
     """License labels of every row of ``docs``.
 
     Returns ``key``, ``n_words``, the places of the phrases (``n_base``,
     ``first_word``, ``last_word``), their labels ``base``, all ``labels`` and
     ``score``: 1 where a phrase stands, otherwise the largest share of a
-    notice's words in one block, 0 without any.  A null text has no words.
+    notice's words in one block, 0 without any.  ``telling`` has the words,
+    all from the notice, that a block can't lack.  A null text has no words.
     Repeated rows each get their row; other columns are left out.
     """
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), spaced(F.col(text)).alias("spaced"))
-    found = (containing_blocks(texts, notices, threshold).groupBy("key", "version")
+    found = (containing_blocks(texts, notices, threshold, telling).groupBy("key", "version")
              .agg(F.collect_set("notice").alias("notices"), F.max("containment").alias("containment"))
              .withColumnsRenamed({"key": "k", "version": "v"}))
     base = phrase_places(texts, phrases).drop("spaced")
