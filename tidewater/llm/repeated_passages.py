@@ -1,7 +1,9 @@
 """Remove passages that an earlier document already holds.
 
 Texts are cut into units at the ends of sentences and lines; short ones go
-with the next.  Units with the same words get the same digest wherever they
+with the next.  Between these ends the words themselves decide on further
+cuts, so a copied passage has the same inner units whatever surrounds it.
+Units with the same words get the same digest wherever they
 stand, and the earliest one stays.  A passage is a run of neighbouring units
 that all stand somewhere earlier.
 """
@@ -21,10 +23,22 @@ from tidewater.llm.frames import documents, packed, unpacked, widened
 
 #: Words that a sentence or line needs to end a unit.
 LONG = 5
+#: A unit also ends after a word whose hash is the least among so many words on either side.
+AROUND = 4
 UNITS = "key {key}, version bigint, position int, start int, stop int, n_words int, d1 bigint, d2 bigint"
 SPANS = "array<struct<start:int,stop:int,n_words:int,first_key:{key}>>"
 
 
+def least_around(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Whether each word's hash is the least among its neighbours in the same text; the first of equal ones is."""
+    least = np.ones(len(hashes), dtype=bool)
+    for d in range(1, AROUND + 1):
+        other = text[d:] != text[:-d]
+        least[d:] &= other | (hashes[d:] < hashes[:-d])
+        least[:-d] &= other | (hashes[:-d] <= hashes[d:])
+    return least
+
+
 def units(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """Text, position, first and last character, words and two digests of every unit with a word."""
     data, offsets = w.raw(texts)
@@ -39,9 +53,13 @@ def units(texts: pa.Array) -> tuple[np.ndarray, ...]:
         return (np.zeros(0, dtype=np.int64),) * 7
     long = np.diff(firsts, append=len(text)) >= LONG
     firsts = firsts[(np.diff(text[firsts], prepend=-1) != 0) | np.append(True, long[:-1])]
+    inner = np.flatnonzero(least_around(found.hashes, text)) + 1
+    after = np.searchsorted(firsts, inner, side="right")
+    inner = inner[(inner - firsts[after - 1] > AROUND) & (np.append(firsts, len(text))[after] - inner > AROUND)]
+    firsts = np.union1d(firsts, inner)
     lasts = np.append(firsts[1:], len(text)) - 1
     own = text[firsts]
-    stops = np.append(breaks, len(data))[unit[lasts]]
+    stops = np.where(np.isin(lasts + 1, inner), found.ends[lasts], np.append(breaks, len(data))[unit[lasts]])
     stops = np.minimum(stops, offsets[own + 1])
     chars = np.zeros(len(data) + 1, dtype=np.int64)
     np.cumsum((data & 0xC0) != 0x80, out=chars[1:])
