@@ -1,9 +1,10 @@
 """Reject documents of low quality by rules whose cutoffs are proven on labelled documents.
 
-Each rule measures one fault.  Its cutoff is chosen for each stratum (such as
-a language) among those for which an exact binomial test shows that few good
-documents lie beyond it.  All tests of a run together err with a small stated
-probability only.
+Each rule measures one fault, and a document's score is its worst fault.  The
+cutoff of the score is chosen for each stratum (such as a language) among those
+for which an exact binomial test shows that few good documents lie beyond it.
+One score needs far fewer labels for that than a cutoff for each rule.  All
+tests of a run together err with a small stated probability only.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import words as w
@@ -23,17 +24,19 @@ from tidewater.llm.frames import documents, packed, small_side, unpacked, widene
 from tidewater.sources.tables import read_table
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-RULES = ("symbols", "repeats", "dup_lines", "capitals", "exclamations")
+#: The measures, each with a value that ordinary prose seldom reaches.  They are
+#: set beforehand: fitted to the labelled documents, these could prove nothing.
+RULES = {"symbols": 0.1, "repeats": 0.3, "dup_lines": 0.3, "capitals": 0.3, "exclamations": 0.1}
 MEASURES = "struct<" + ",".join([f"{c}:bigint" for c in COUNTS] + [f"{r}:double" for r in RULES]) + ">"
 SYMBOLS = b"#*$%&|<>"
-#: Possible cutoffs, the strictest first: each a fifth above the one before.
-CUTOFFS = [0.02 * 1.2 ** i for i in range(26)]
+#: Possible cutoffs of the score, the strictest first: each a fifth above the one before.
+CUTOFFS = [0.2 * 1.2 ** i for i in range(26)]
 
 
 class Risk(NamedTuple):
     """How many good documents may be lost, and how sure that is."""
 
-    #: Share of a stratum's good documents that all rules together may reject.
+    #: Share of a stratum's good documents that may be rejected.
     false_rejections: float = 0.02
     #: Probability that any cutoff of the run breaks its share.
     error: float = 0.05
@@ -136,23 +139,28 @@ def best_cutoff(beyond_good: list[int], beyond_bad: list[int], n_good: int, n_ba
     return chosen
 
 
+def score() -> Column:
+    """The largest of the measures ``m``, each as a multiple of its value in RULES."""
+    return F.greatest(*[F.col("m")[rule] / usual for rule, usual in RULES.items()])
+
+
 def cutoffs(labelled: DataFrame, risk: Risk) -> DataFrame:
-    """(stratum, rule, cutoff) from ``labelled``: stratum, good (boolean) and measures ``m``."""
-    level = lambda rule: F.aggregate(F.array(*map(F.lit, CUTOFFS)), F.lit(0), lambda n, c: n + (F.col("m")[rule] > c).cast("int"))
-    rules = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), level(r).alias("level")) for r in RULES]))
-    counts = written(labelled.select("stratum", "good", rules.alias("r")).groupBy("stratum", "r.rule", "r.level", "good").count(), "rule-levels")
-    tests = len(RULES) * max(1, counts.select("stratum").distinct().count())
+    """(stratum, cutoff) from ``labelled``: stratum, good (boolean) and measures ``m``."""
+    level = F.aggregate(F.array(*map(F.lit, CUTOFFS)), F.lit(0), lambda n, c: n + (F.col("score") > c).cast("int"))
+    scores = labelled.select("stratum", "good", score().alias("score"))
+    counts = written(scores.groupBy("stratum", level.alias("level"), "good").count(), "score-levels")
+    tests = max(1, counts.select("stratum").distinct().count())
 
     def choose(levels: pd.DataFrame) -> pd.DataFrame:
         n = np.zeros((2, len(CUTOFFS) + 1), dtype=np.int64)
         np.add.at(n, (levels["good"].astype(int), levels["level"]), levels["count"])
         beyond = n[:, ::-1].cumsum(axis=1)[:, ::-1]
         cutoff = best_cutoff(beyond[1, 1:].tolist(), beyond[0, 1:].tolist(), int(beyond[1, 0]), int(beyond[0, 0]),
-                             risk.false_rejections / len(RULES), risk.error / tests, risk.price)
-        return levels[["stratum", "rule"]].head(1).assign(cutoff=cutoff).dropna(subset=["cutoff"])
+                             risk.false_rejections, risk.error / tests, risk.price)
+        return levels[["stratum"]].head(1).assign(cutoff=cutoff).dropna(subset=["cutoff"])
 
     kind = labelled.schema["stratum"].dataType.simpleString()
-    return counts.groupBy("stratum", "rule").applyInPandas(choose, f"stratum {kind}, rule string, cutoff double")
+    return counts.groupBy("stratum").applyInPandas(choose, f"stratum {kind}, cutoff double")
 
 
 def judged(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", stratum: str = "lang", risk: Risk = Risk()) -> DataFrame:
@@ -161,20 +169,18 @@ def judged(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "d
     ``labels`` has ``key`` and ``quality`` (1 good, 0 bad); all of them serve
     as the holdout.  A document fails at once with fewer than 50 words or
     with over half of them in repeated windows, and is rejected when it is
-    beyond a proven cutoff of its stratum.  Too few labels prove nothing:
+    beyond the proven cutoff of its stratum.  Too few labels prove nothing:
     then only the first test counts.  Null texts have no words, documents
     without a stratum form one, repeated labels count each.
     """
     known = small_side(labels.where(F.col(key).isNotNull() & F.col("quality").isNotNull()).select(F.col(key).alias("k"), (F.col("quality") == 1).alias("good")))
     sample = docs.select(F.col(key).alias("k"), F.col(stratum).alias("stratum"), F.col(text).alias("text")).join(known, "k").select("stratum", "good", "text")
     proven = cutoffs(measured(sample, "text").select("row.stratum", "row.good", "m"), risk)
-    limits = written(proven.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits")), "rule-cutoffs")
+    limits = written(proven, "score-cutoffs")
     frame = measured(docs, text).withColumn("s", F.col("row")[stratum])
     frame = frame.join(limits, F.col("s").eqNullSafe(F.col("stratum")), "left")
     failed = (F.col("m.n_words") < 50) | (100 * F.col("m.n_repeat_words") > 50 * F.col("m.n_words"))
-    beyond = F.lit(False)
-    for rule in RULES:
-        beyond = beyond | F.coalesce(F.col("m")[rule] > F.col("limits")[rule], F.lit(False))
+    beyond = F.coalesce(score() > F.col("cutoff"), F.lit(False))
     return frame.select("row", "m", failed.alias("base_failed"), (~failed & ~beyond).alias("kept"))
 
 
