@@ -107,7 +107,8 @@ def edited(text: str, tree: Tree, start: int, end: int, new: str, counter: Count
 
     Encoding starts at a leaf whose first characters the edit leaves alone
     and stops where it meets the start of a later leaf behind the edit: from
-    there on the texts, and so their pre-tokens, are the same.
+    there on the texts, and so their pre-tokens, are the same.  A region far
+    longer than a leaf has the whole text encoded once more for a new tree.
     """
     start = min(max(start, 0), len(text))
     end = min(max(end, start), len(text))
@@ -134,7 +135,7 @@ def edited(text: str, tree: Tree, start: int, end: int, new: str, counter: Count
             put(tree, i, 0, 0)
     put(tree, leaf, place - at, tokens)
     if place - at > 64 * LEAF * CONTEXT and place - at > 4 * len(after) // half:
-        tree = plant(after, counter)
+        return after, plant(after, counter), place - at + len(after)
     return after, tree, place - at
 
 
