@@ -53,6 +53,26 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+class Latest:
+    """Writes the tables of steps that build on each other, and keeps only the latest.
+
+    A step may read no table but the one before it.
+    """
+
+    def __init__(self, label: str):
+        self.label = label
+        self.path: str | None = None
+
+    def written(self, frame: DataFrame) -> DataFrame:
+        spark, old = frame.sparkSession, self.path
+        self.path = new_folder(spark, self.label)
+        frame.write.parquet(self.path)
+        if old:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(old)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return spark.read.schema(frame.schema).parquet(self.path)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, or else in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
