@@ -154,3 +154,85 @@ def reduce_samples(lines: DataFrame, threshold: float = POOR_FIT_THRESHOLD) -> D
     return (sample_lines(ann).groupBy(*keys).agg(F.avg("conc").alias("conc"))
             .select("source_file", "curve_id", "instrument", "analyte", "sample_name", "conc",
                     "r_squared", "poor_curve", "max_check_deviation_pct"))
+
+
+def fits_without_each(points: DataFrame) -> DataFrame:
+    """For each point of a curve, the least-squares line of area on concentration through all others.
+
+    Adds ``n_levels_left`` (distinct concentrations of the others), ``slope``,
+    ``intercept`` and ``r_squared_without`` (1 if the others' areas are all
+    equal); the fit is null with fewer than two concentrations left.  Nothing is
+    refitted: the sums over the others are added up from both sides of the
+    point, around the curve's medians, so that leaving out a far outlier costs
+    no precision.
+    """
+    curve = Window.partitionBy("source_file", "curve_id")
+    sides = [curve.orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in (F.asc("line_no"), F.desc("line_no"))]
+
+    def others(value: Column) -> Column:
+        return F.coalesce(F.sum(value).over(sides[0]), F.lit(0.0)) + F.coalesce(F.sum(value).over(sides[1]), F.lit(0.0))
+
+    alone = F.count("*").over(Window.partitionBy("source_file", "curve_id", "conc")) == 1
+    x, y, n = F.col("_x"), F.col("_y"), F.col("_n")
+    centred = (points
+               .withColumn("_x0", F.median("conc").over(curve)).withColumn("_y0", F.median("area").over(curve))
+               .withColumn("_x", F.col("conc") - F.col("_x0")).withColumn("_y", F.col("area") - F.col("_y0"))
+               .withColumn("n_levels_left", F.size(F.collect_set("conc").over(curve)) - alone.cast("int")))
+    sums = centred.select(
+        "*", (F.count("*").over(curve) - 1).alias("_n"), others(x).alias("_sx"), others(y).alias("_sy"),
+        others(x * x).alias("_sxx"), others(x * y).alias("_sxy"), others(y * y).alias("_syy"),
+        (F.least(*[F.min("area").over(s) for s in sides]) == F.greatest(*[F.max("area").over(s) for s in sides])).alias("_flat"))
+    xx, xy, yy = F.col("_sxx") - F.col("_sx") ** 2 / n, F.col("_sxy") - F.col("_sx") * F.col("_sy") / n, F.col("_syy") - F.col("_sy") ** 2 / n
+    fits = F.col("n_levels_left") >= 2
+    slope = F.when(fits, F.when(F.col("_flat"), 0.0).otherwise(F.try_divide(xy, xx)))
+    return (sums.withColumn("slope", slope)
+            .withColumn("intercept", F.col("_y0") + F.col("_sy") / n - F.col("slope") * (F.col("_x0") + F.col("_sx") / n))
+            .withColumn("r_squared_without", F.when(fits, F.when(F.col("_flat"), 1.0).otherwise(F.try_divide(xy * xy, xx * yy))))
+            .select(*points.columns, "n_levels_left", "slope", "intercept", "r_squared_without"))
+
+
+def best_exclusions(lines: DataFrame, threshold: float = POOR_FIT_THRESHOLD, levels: int = 3, tie: float = 1e-9) -> DataFrame:
+    """For each poor curve the standard whose removal improves the fit most.
+
+    A removal counts if ``levels`` distinct concentrations remain; those within
+    ``tie`` of the highest R² are equal, and the first line of them is named.
+    ``without`` holds the line_no, conc and area of the point left out and the
+    slope and intercept of the remaining curve; it is null if no removal counts.
+    """
+    standards = F.col("is_standard") & F.col("area").isNotNull() & F.col("conc").isNotNull()
+    points = annotate_curves(lines, threshold).filter(F.col("poor_curve") & standards)
+    fit = F.when(F.col("n_levels_left") >= levels, F.col("r_squared_without"))
+    curve = Window.partitionBy("source_file", "curve_id")
+    tried = (fits_without_each(points.select("source_file", "curve_id", "line_no", "conc", "area", "r_squared"))
+             .withColumn("r_squared_without", fit)
+             .withColumn("_best", F.max("r_squared_without").over(curve)))
+    point = F.struct("line_no", "conc", "area", "slope", "intercept")
+    return (tried.groupBy("source_file", "curve_id", "r_squared")
+            .agg(F.count("*").alias("n_points"), F.max("r_squared_without").alias("r_squared_without"),
+                 F.min(F.when(F.col("r_squared_without") >= F.col("_best") - tie, point)).alias("without"))
+            .withColumn("still_poor", F.col("r_squared_without") < threshold))
+
+
+def recalibrated_samples(lines: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Every sample of the curves in ``exclusions``, recomputed before and after leaving out the named standard.
+
+    An injection's concentration is (area - intercept) / slope; a sample's is the
+    mean over its injections with an area, null where the slope is 0.
+    """
+    curve = Window.partitionBy("source_file", "curve_id")
+    slope, intercept, _ = line_fit("area", "conc", F.col("is_standard"), curve)
+    mended = exclusions.select("source_file", "curve_id", F.col("r_squared").alias("r_squared_before"),
+                               F.col("r_squared_without").alias("r_squared_after"), "still_poor", "without")
+    fitted = lines.withColumn("_slope", slope).withColumn("_intercept", intercept)
+    samples = sample_lines(fitted).join(mended, ["source_file", "curve_id"])
+
+    def recomputed(a: Column, b: Column) -> Column:
+        return F.avg(F.try_divide(F.col("area") - b, a))
+
+    return (samples.groupBy("source_file", "curve_id", "sample_name", F.col("without.line_no").alias("excluded_line_no"),
+                            "r_squared_before", "r_squared_after", "still_poor")
+            .agg(F.avg("conc").alias("reported_conc"),
+                 recomputed(F.col("_slope"), F.col("_intercept")).alias("conc_before"),
+                 recomputed(F.col("without.slope"), F.col("without.intercept")).alias("conc_after"))
+            .select("source_file", "curve_id", "sample_name", "excluded_line_no", "reported_conc", "conc_before",
+                    "conc_after", "r_squared_before", "r_squared_after", "still_poor"))

@@ -150,6 +150,48 @@ def furthest_from_median(stats: DataFrame, summary: DataFrame, k: int = 5,
             .filter(F.col("rank") <= k))
 
 
+def value_ends(obs: DataFrame) -> DataFrame:
+    """The two lowest and two highest values of every variable per station, and how many there are.
+
+    ``lowest`` and ``highest`` are arrays from the outside in.  Each task passes
+    on two values of a group and end at most, however many rows a station holds.
+    """
+    long = long_values(obs.filter(F.col("station_id").isNotNull()), ["station_id"]).filter(F.col("value").isNotNull())
+    both = long.select("station_id", "variable", F.explode(F.array(F.lit(1.0), F.lit(-1.0))).alias("_side"), "value")
+    w = Window.partitionBy("station_id", "variable", "_side").orderBy(F.col("_side") * F.col("value"))
+    outer = both.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= 2)
+
+    def end(side: float) -> Column:
+        return F.transform(F.array_sort(F.collect_list(F.when(F.col("_side") == side, F.struct("_rank", "value")))), lambda v: v["value"])
+
+    ends = outer.groupBy("station_id", "variable").agg(end(1.0).alias("lowest"), end(-1.0).alias("highest"))
+    return ends.join(long.groupBy("station_id", "variable").agg(F.count("*").alias("n_values")), ["station_id", "variable"])
+
+
+def outside_history(records: DataFrame, stored: DataFrame, keys: list[str], ids: list[str]) -> DataFrame:
+    """Values of ``records`` beyond all that ``stored`` holds for their station and variable.
+
+    A record is not judged by the stored row of its own key (one at most): that
+    row's value is taken out of the history.
+    """
+    variables = [v for v in MEASUREMENTS if v in records.columns]
+    own = stored.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.struct(*[F.col(v).cast("double").alias(v) for v in variables]).alias("_own"))
+    joined = records.join(own, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys], "left")
+    pairs = [F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("value"), F.col("_own")[v].alias("own")) for v in variables]
+    long = joined.select(*ids, *keys, F.inline(F.array(*pairs))).filter(F.col("value").isNotNull())
+    judged = long.join(value_ends(stored), ["station_id", "variable"])
+
+    def history(end: str) -> Column:
+        # If the own value is the outermost, the next one in is that of the others.
+        return F.get(end, F.when(F.get(end, F.lit(0)) == F.col("own"), 1).otherwise(0))
+
+    side = F.when(F.col("value") < F.col("history_min"), "below").when(F.col("value") > F.col("history_max"), "above")
+    return (judged.withColumn("history_min", history("lowest")).withColumn("history_max", history("highest"))
+            .withColumn("n_history", F.col("n_values") - F.col("own").isNotNull().cast("int"))
+            .withColumn("side", side).filter(F.col("side").isNotNull())
+            .select(*ids, *keys, "variable", "value", "side", "history_min", "history_max", "n_history"))
+
+
 def projected(stations: DataFrame) -> DataFrame:
     """Stations with web-map coordinates (null when a coordinate is missing)."""
     return (stations.withColumn("x", C.web_mercator_x("longitude"))

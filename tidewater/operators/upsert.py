@@ -24,20 +24,22 @@ def compared_columns(stored: DataFrame, incoming: DataFrame, keys: list[str]) ->
     return [c for c in stored.columns if c in incoming.columns and c not in keys]
 
 
-def _same(a: Column, b: Column, numeric: bool) -> Column:
-    if numeric:
+def _same(a: Column, b: Column, kind: T.DataType) -> Column:
+    """Whether two values are equal: nulls equal, numbers as doubles, maps by their entries."""
+    if isinstance(kind, T.NumericType):
         a, b = a.cast("double"), b.cast("double")
+    elif isinstance(kind, T.MapType):
+        a, b = F.array_sort(F.map_entries(a)), F.array_sort(F.map_entries(b))
     return a.eqNullSafe(b)
 
 
 def detect_changes(incoming: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """Per incoming key: status new, changed or unchanged, and the changed columns (sorted)."""
     cols = compared_columns(stored, incoming, keys)
-    numeric = {f.name for f in stored.schema.fields if isinstance(f.dataType, T.NumericType)}
     s = stored.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in cols]).withColumn("_stored", F.lit(True))
     i = incoming.select(*keys, *cols)
     joined = _key_join(i.alias("i"), s.alias("s"), keys, "left")
-    diffs = [F.when(~_same(F.col(f"i.{c}"), F.col(f"s._s_{c}"), c in numeric), F.lit(c)) for c in cols]
+    diffs = [F.when(~_same(F.col(f"i.{c}"), F.col(f"s._s_{c}"), stored.schema[c].dataType), F.lit(c)) for c in cols]
     changed = F.array_sort(F.array_compact(F.array(*diffs))) if diffs else F.array().cast("array<string>")
     is_new = F.col("s._stored").isNull()
     return (joined.select(*[F.col(f"i.{k}").alias(k) for k in keys],
@@ -69,12 +71,22 @@ def write_table(spark: SparkSession, df: DataFrame, label: str, parent: str | No
     return path
 
 
-def upsert(spark: SparkSession, incoming: DataFrame, stored: DataFrame, keys: list[str],
+def reread(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared work folder, for steps that read it several times."""
+    return spark.read.schema(df.schema).parquet(write_table(spark, df, label))
+
+
+def upsert(spark: SparkSession, incoming: DataFrame, stored: DataFrame | None, keys: list[str],
            label: str, parent: str | None = None) -> tuple[int, str | None]:
     """Apply the upsert; write the new table only when some key is new or changed.
 
-    Returns the number of upserted keys and the new table's folder (or None).
+    Without a ``stored`` table the incoming records become the table, with all
+    their columns.  Returns the number of upserted keys and the new table's
+    folder (or None).
     """
+    if stored is None:
+        path = write_table(spark, incoming, label, parent)
+        return spark.read.parquet(path).count(), path
     n = count_upserted(detect_changes(incoming, stored, keys))
     if n == 0:
         return 0, None

@@ -117,19 +117,34 @@ def record_cells(cells: DataFrame, names: DataFrame, target: str,
                  chosen: Callable[[Column], Column] | None = None) -> DataFrame:
     """Cells below the header of the sheets of ``target``, with their column name.
 
+    The value is null in cells that hold nothing: blank text or the sentinel.
+
     ``chosen`` is the sheet-name test that ``header_cells`` was given, if any.
     """
     cols = names.filter(F.col("target") == target).select("source_file", "sheet", "col_no", "column_name")
     is_data, is_station = sheet_kind("sheet")
     sel = chosen(F.col("sheet")) if chosen else is_data if target == "data" else is_station
-    body = cells.filter((F.col("row_no") > 1) & sel)
+    body = cells.filter((F.col("row_no") > 1) & sel).withColumn("value", C.blank_to_null("value"))
     return body.join(cols, ["source_file", "sheet", "col_no"], "left")
 
 
-def first_by_column(body: DataFrame, columns: list[str]) -> list[Column]:
-    """For each wanted column, the leftmost cell of the row mapped to it."""
-    return [F.min_by("value", F.when(F.col("column_name") == name, F.col("col_no"))).alias(name)
-            for name in columns]
+def first_by_column(columns: list[str]) -> list[Column]:
+    """For each wanted column, the leftmost cell of the row that is mapped to it and holds something."""
+    held = F.when(F.col("value").isNotNull(), F.col("col_no"))
+    return [F.min_by("value", F.when(F.col("column_name") == name, held)).alias(name) for name in columns]
+
+
+def other_cells(columns: list[str]) -> Column:
+    """The row's (name, value) pairs of columns not in ``columns``, sorted by name.
+
+    Of same-named columns the leftmost cell that holds something counts; cells
+    without a header are left out.
+    """
+    other = ~F.col("column_name").isin(columns) & F.col("value").isNotNull()
+    cells = F.array_sort(F.collect_list(F.when(other, F.struct("column_name", "col_no", "value"))))
+    names = F.transform(cells, lambda c: c["column_name"])
+    firsts = F.filter(cells, lambda c, i: F.coalesce(F.get(names, i - 1) != c["column_name"], F.lit(True)))
+    return F.transform(firsts, lambda c: F.struct(c["column_name"].alias("name"), c["value"].alias("value")))
 
 
 def typed(raw: Column, name: str, kind: str) -> Column:
@@ -148,15 +163,18 @@ def typed(raw: Column, name: str, kind: str) -> Column:
     return text.alias(name)
 
 
-def records(cells: DataFrame, names: DataFrame, target: str,
-            schema: list[tuple[str, str]]) -> DataFrame:
+def records(cells: DataFrame, names: DataFrame, target: str, schema: list[tuple[str, str]],
+            chosen: Callable[[Column], Column] | None = None, others: str | None = None) -> DataFrame:
     """One typed record per sheet row below the header, in the warehouse layout.
 
-    Same-named columns take the leftmost cell; unknown columns are not output.
+    Same-named columns take the leftmost cell that holds something.  Columns
+    that ``schema`` lacks are left out, or kept as (name, value) pairs in the
+    column ``others``.  ``chosen`` is the sheet-name test that ``header_cells``
+    was given, if any.
     """
     wanted = [n for n, _ in schema if n not in ("datetime", "source_file")]
-    body = record_cells(cells, names, target)
-    wide = (body.groupBy("source_file", "sheet", "row_no").agg(*first_by_column(body, wanted)))
+    picked = first_by_column(wanted) if others is None else [*first_by_column(wanted), other_cells([n for n, _ in schema]).alias(others)]
+    wide = record_cells(cells, names, target, chosen).groupBy("source_file", "sheet", "row_no").agg(*picked)
     out = [F.col("source_file").alias("workbook"), "sheet", "row_no"]
     for name, kind in schema:
         if name == "datetime":
@@ -166,7 +184,7 @@ def records(cells: DataFrame, names: DataFrame, target: str,
             out.append(C.base_name("source_file").alias("source_file"))
         else:
             out.append(typed(F.col(name), name, kind))
-    return wide.select(*out)
+    return wide.select(*out, *([others] if others else []))
 
 
 def first_per_key(recs: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

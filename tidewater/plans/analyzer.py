@@ -111,6 +111,23 @@ def calibration_quality_by_month(spark: SparkSession, tables_dir: str) -> DataFr
                  F.median("r_squared").alias("median_r_squared")))
 
 
+def suggest_standard_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each poor calibration curve, the one standard injection to leave out for the best fit."""
+    return cal.best_exclusions(_lines(spark, tables_dir)).select(
+        "source_file", "curve_id", "r_squared", "n_points", "r_squared_without",
+        "without.line_no", "without.conc", "without.area", "still_poor")
+
+
+def recalibrate_poor_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples of poor curves, recomputed from their areas with and without the curve's worst standard.
+
+    Curves that no single exclusion can mend are those of
+    ``suggest_standard_exclusions`` without a line_no, or still poor.
+    """
+    lines = _lines(spark, tables_dir)
+    return cal.recalibrated_samples(lines, cal.best_exclusions(lines).filter(F.col("without").isNotNull()))
+
+
 def sample_remeasurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples reduced in more than one run file, and how far their results disagree."""
     reduced = reduce_analyzer_runs(spark, tables_dir)

@@ -7,6 +7,8 @@ stored rows, and write the new table to a new folder only when a key changed.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +17,10 @@ from tidewater.functions import columns as C
 from tidewater.operators import observations as O
 from tidewater.operators import upsert as U
 from tidewater.operators import workbooks as WB
+from tidewater.session import new_folder
 from tidewater.sources.tables import (HEADER_ALIASES, SHEET_CELLS, STORED_OBSERVATIONS, STORED_STATIONS,
-                                      read_table)
+                                      read_table, table_path)
+from tidewater.sources.versions import TableSet
 
 OBS_ORDER = ["source_file", "sheet", "row_no", "workbook"]
 STATION_ATTRS = ["station_type", "latitude", "longitude", "node_schism", "ave_depth_model_m"]
@@ -93,7 +97,8 @@ def duplicate_keys(recs: DataFrame, keys: list[str]) -> DataFrame:
 
 def duplicate_key_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming records whose station, time and layer key is repeated."""
-    dup = duplicate_keys(survey_records(spark, tables_dir), WB.OBSERVATION_KEY)
+    recs = survey_records(spark, tables_dir).select("workbook", "sheet", "row_no", *WB.OBSERVATION_KEY)
+    dup = duplicate_keys(U.reread(spark, recs, "record-keys"), WB.OBSERVATION_KEY)
     return dup.select("workbook", "sheet", "row_no", *WB.OBSERVATION_KEY, "n_key")
 
 
@@ -122,6 +127,14 @@ def detect_changed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.detect_changes(incoming, stored, WB.OBSERVATION_KEY)
 
 
+def screen_incoming_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbook measurements outside everything that the warehouse holds for their station and variable."""
+    kept = U.reread(spark, first_record_per_key(spark, tables_dir), "incoming-data")
+    columns = [*WB.OBSERVATION_KEY, *O.MEASUREMENTS]
+    stored = O.decode_sentinels(read_table(spark, tables_dir, STORED_OBSERVATIONS).select(*columns)).distinct()
+    return O.outside_history(kept, U.reread(spark, stored, "stored-values"), WB.OBSERVATION_KEY, ["workbook", "sheet", "row_no"])
+
+
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming data-sheet columns that the fixed warehouse schema drops, and how often they hold values."""
     cells = _cells(spark, tables_dir)
@@ -136,13 +149,31 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_values")))
 
 
+class Incoming(NamedTuple):
+    """All records of the field workbooks, for both tables."""
+
+    stations: DataFrame
+    data: DataFrame
+
+
+def incoming_records(spark: SparkSession, tables_dir: str) -> Incoming:
+    """The workbooks' records, written once, so that a load and its reports read the sheets only here."""
+    return Incoming(U.reread(spark, station_records(spark, tables_dir), "station-records"),
+                    U.reread(spark, survey_records(spark, tables_dir), "survey-records"))
+
+
+def load(spark: SparkSession, recs: DataFrame, stored: DataFrame, keys: list[str], label: str) -> tuple[DataFrame, DataFrame]:
+    """(final table, per-key changes) of upserting the first record of each key into ``stored``."""
+    kept = U.reread(spark, WB.first_per_key(recs, keys, OBS_ORDER).select(*stored.columns), label)
+    return U.merged(kept, stored, keys), U.detect_changes(kept, stored, keys)
+
+
 def load_observations(spark: SparkSession, tables_dir: str, stored: DataFrame | None = None,
                       recs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(final table, per-key changes) of the observation upsert."""
     stored = stored if stored is not None else stored_observations(spark, tables_dir)
     recs = recs if recs is not None else survey_records(spark, tables_dir)
-    incoming = kept_records(recs).select(*stored.columns)
-    return U.merged(incoming, stored, WB.OBSERVATION_KEY), U.detect_changes(incoming, stored, WB.OBSERVATION_KEY)
+    return load(spark, recs, stored, WB.OBSERVATION_KEY, "incoming-data")
 
 
 def load_observation_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,11 +194,12 @@ def stored_station_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.decode_sentinels(read_table(spark, tables_dir, STORED_STATIONS)).dropDuplicates(WB.STATION_KEY)
 
 
-def load_stations(spark: SparkSession, tables_dir: str, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def load_stations(spark: SparkSession, tables_dir: str, stored: DataFrame | None = None,
+                  recs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(final table, per-key changes) of the station upsert."""
     stored = stored if stored is not None else stored_station_table(spark, tables_dir)
-    kept = WB.first_per_key(station_records(spark, tables_dir), WB.STATION_KEY, OBS_ORDER)
-    incoming = kept.select(*stored.columns)
-    return U.merged(incoming, stored, WB.STATION_KEY), U.detect_changes(incoming, stored, WB.STATION_KEY)
+    recs = recs if recs is not None else station_records(spark, tables_dir)
+    return load(spark, recs, stored, WB.STATION_KEY, "incoming-stations")
 
 
 def load_station_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +221,7 @@ def station_registry_conflicts(spark: SparkSession, tables_dir: str) -> DataFram
 
 # ---- whole loads ------------------------------------------------------------------------------------
 
-def run_loads(spark: SparkSession, tables_dir: str, stations: DataFrame, observations: DataFrame,
+def run_loads(spark: SparkSession, incoming: Incoming, stations: DataFrame, observations: DataFrame,
               out_parent: str | None = None) -> tuple[dict, dict]:
     """Run both upserts against the given stored tables.
 
@@ -197,12 +229,11 @@ def run_loads(spark: SparkSession, tables_dir: str, stations: DataFrame, observa
     not written and has no folder.
     """
     counts, paths = {}, {}
-    recs = survey_records(spark, tables_dir)
-    for name, (final, changes) in (("stations", load_stations(spark, tables_dir, stations)),
-                                   ("data", load_observations(spark, tables_dir, observations, recs))):
-        n = U.count_upserted(changes)
-        counts[name] = n
-        if n > 0:
+    for name, (final, changes) in (
+            ("stations", load(spark, incoming.stations, stations, WB.STATION_KEY, "incoming-stations")),
+            ("data", load(spark, incoming.data, observations, WB.OBSERVATION_KEY, "incoming-data"))):
+        counts[name] = U.count_upserted(changes)
+        if counts[name] > 0:
             paths[name] = U.write_table(spark, final, name, out_parent)
     return counts, paths
 
@@ -211,14 +242,93 @@ def rerun_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run both loads, then rerun them on the first run's output: the rerun must change nothing."""
     stations = stored_station_table(spark, tables_dir)
     observations = stored_observations(spark, tables_dir)
-    c1, p1 = run_loads(spark, tables_dir, stations, observations)
+    incoming = incoming_records(spark, tables_dir)
+    c1, p1 = run_loads(spark, incoming, stations, observations)
     st2 = O.decode_sentinels(spark.read.parquet(p1["stations"])) if "stations" in p1 else stations
     ob2 = O.decode_sentinels(spark.read.parquet(p1["data"])) if "data" in p1 else observations
-    c2, _ = run_loads(spark, tables_dir, st2, ob2)
+    c2, _ = run_loads(spark, incoming, st2, ob2)
     rows = [(t, r, c[t]) for r, c in ((1, c1), (2, c2)) for t in ("stations", "data")]
     return spark.createDataFrame(rows, "table string, run int, upserted bigint")
 
 
+class UnitLoad(NamedTuple):
+    """What a load of both tables as one unit did."""
+
+    #: Incoming observation records whose key is repeated.
+    repeated: DataFrame
+    n_repeated: int
+    #: Whether the load was given up because of them.
+    stopped: bool
+    #: New or changed keys of each table.
+    upserted: dict[str, int]
+
+
+def load_as_unit(spark: SparkSession, incoming: Incoming, tables: TableSet, on_duplicate: str = "first") -> UnitLoad:
+    """Upsert stations and observations into ``tables`` together: both change or neither.
+
+    ``on_duplicate`` says what repeated observation keys do: "first" keeps the
+    first record of each, "stop" gives up the whole load.  Repeated records are
+    reported in either case.  A station's first listing always counts.
+    """
+    if on_duplicate not in ("first", "stop"):
+        raise ValueError(f"on_duplicate is 'first' or 'stop', not {on_duplicate!r}")
+    repeated = U.reread(spark, duplicate_keys(incoming.data, WB.OBSERVATION_KEY), "repeated-records")
+    n_repeated = repeated.count()
+    if n_repeated and on_duplicate == "stop":
+        return UnitLoad(repeated, n_repeated, True, {"stations": 0, "data": 0})
+    counts, new = {}, {}
+    for name, recs, keys in (("stations", incoming.stations, WB.STATION_KEY), ("data", incoming.data, WB.OBSERVATION_KEY)):
+        final, changes = load(spark, recs, loaded_table(tables, name), keys, f"incoming-{name}")
+        counts[name] = U.count_upserted(changes)
+        if counts[name]:
+            new[name] = final
+    if new:
+        tables.write(new)
+    return UnitLoad(repeated, n_repeated, False, counts)
+
+
+def loaded_table(tables: TableSet, name: str) -> DataFrame:
+    """A warehouse table as typed rows, one for each key, sentinels read as null."""
+    rows = O.decode_sentinels(tables.read(name))
+    return rows.dropDuplicates(WB.STATION_KEY) if name == "stations" else rows.distinct()
+
+
+def guarded_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load both tables as one unit, once keeping the first of repeated keys and once stopping at them."""
+    incoming, rows = incoming_records(spark, tables_dir), []
+    for choice in ("first", "stop"):
+        tables = TableSet(spark, new_folder(spark, "warehouse"))
+        tables.name({"stations": table_path(tables_dir, STORED_STATIONS), "data": table_path(tables_dir, STORED_OBSERVATIONS)})
+        done = load_as_unit(spark, incoming, tables, choice)
+        for name in ("stations", "data"):
+            rows.append((choice, name, done.stopped, done.n_repeated if name == "data" else 0, done.upserted[name], loaded_table(tables, name).count()))
+    return spark.createDataFrame(rows, "on_duplicate string, table string, stopped boolean, n_repeated bigint, upserted bigint, table_rows bigint")
+
+
+def create_warehouse(spark: SparkSession, tables_dir: str, tables: TableSet) -> DataFrame:
+    """Create both warehouse tables from the field workbooks alone; returns the unknown headers.
+
+    Workbook columns without a column of their own in the observation table are
+    kept in its map ``other_columns``, by name, with their text as written.
+    """
+    cells = U.reread(spark, _cells(spark, tables_dir), "field-cells")
+    names = U.reread(spark, _names(spark, tables_dir, cells), "column-names")
+    recs = WB.records(cells, names, "data", WB.OBSERVATION_COLUMNS, others="other_columns")
+    stations = WB.records(cells, names, "stations", WB.STATION_COLUMNS).filter(F.col("station_id").isNotNull())
+    data = kept_records(recs).withColumn("other_columns", F.map_from_entries("other_columns"))
+    where_from = ["workbook", "sheet", "row_no"]
+    tables.write({"stations": WB.first_per_key(stations, WB.STATION_KEY, OBS_ORDER).drop(*where_from),
+                  "data": data.drop(*where_from)})
+    return WB.unmapped_headers(WB.header_cells(cells), _aliases(spark, tables_dir))
+
+
+def create_observation_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The observation table of a new warehouse, with every column of the field workbooks."""
+    tables = TableSet(spark, new_folder(spark, "warehouse"))
+    create_warehouse(spark, tables_dir, tables)
+    return tables.read("data")
+
+
 def replay_versions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Per-workbook kept records with their step, the stored table, and the steps.
 
@@ -232,19 +342,22 @@ def replay_versions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     recs = survey_records(spark, tables_dir)
     per_book = WB.first_per_key(recs, ["workbook", *WB.OBSERVATION_KEY], ["source_file", "sheet", "row_no"])
     stored = stored_observations(spark, tables_dir)
-    versions = per_book.join(steps, "workbook")
+    versions = U.reread(spark, per_book.join(steps, "workbook"), "workbook-versions")
     return versions, stored, steps
 
 
 def warehouse_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserted keys and table size after applying each field workbook in turn.
 
+    The table after the last step is written to a new folder.
+
     Rather than running one upsert per workbook, every key's versions are
     ordered by step: a version is upserted when it differs from the key's
     previous version (or the stored row before the first), and the table
     grows by the keys that first appear at a step and were not stored.
     """
     versions, stored, steps = replay_versions(spark, tables_dir)
+    U.write_table(spark, after_replay(versions, stored), "replayed")
     keys = WB.OBSERVATION_KEY
     cols = [c for c in stored.columns if c not in keys]
     numeric = {f.name for f in stored.schema.fields if isinstance(f.dataType, T.NumericType)}
@@ -278,13 +391,18 @@ def warehouse_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("step", F.col("workbook").alias("source_file"), "upserted", "table_rows"))
 
 
-def replayed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The observation table after the last replay step: the last workbook's version of each key wins."""
-    versions, stored, _ = replay_versions(spark, tables_dir)
+def after_replay(versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The table after the last replay step: the last workbook's version of each key wins."""
     last = WB.first_per_key(versions.withColumn("_neg", -F.col("step")), WB.OBSERVATION_KEY, ["_neg"])
     return U.merged(last.select(*stored.columns), stored, WB.OBSERVATION_KEY)
 
 
+def replayed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The observation table after applying all field workbooks one by one."""
+    versions, stored, _ = replay_versions(spark, tables_dir)
+    return after_replay(versions, stored)
+
+
 # The same results in DuckDB SQL, as an independent check of the sheet classification.
 SELECT_WORKBOOK_SHEETS_SQL = """
 SELECT source_file, sheet, contains(lower(trim(sheet)), 'master') AS is_data,
@@ -315,14 +433,14 @@ def load_warehouse(spark: SparkSession, tables_dir: str, out_parent: str | None
     written only when some key changed.
     """
     audit = unmapped_header_audit(spark, tables_dir)
-    stations_final, stations_changes = load_stations(spark, tables_dir)
-    recs = survey_records(spark, tables_dir)
-    data_final, data_changes = load_observations(spark, tables_dir, recs=recs)
+    incoming = incoming_records(spark, tables_dir)
+    stations_final, stations_changes = load_stations(spark, tables_dir, recs=incoming.stations)
+    data_final, data_changes = load_observations(spark, tables_dir, recs=incoming.data)
     out = {}
     for name, final, changes, dups, dropped in (
             ("stations", stations_final, stations_changes,
-             duplicate_keys(station_records(spark, tables_dir), WB.STATION_KEY), None),
-            ("data", data_final, data_changes, duplicate_keys(recs, WB.OBSERVATION_KEY),
+             duplicate_keys(incoming.stations, WB.STATION_KEY), None),
+            ("data", data_final, data_changes, duplicate_keys(incoming.data, WB.OBSERVATION_KEY),
              schema_drift_report(spark, tables_dir))):
         n = U.count_upserted(changes)
         path = U.write_table(spark, final, name, out_parent) if n > 0 else None
