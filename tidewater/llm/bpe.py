@@ -22,8 +22,10 @@ from tokenizers import Tokenizer, models
 
 from tidewater.llm.frames import documents, packed, tokenizer_file, unpacked, widened
 
-#: Pieces and fragments that a worker remembers before it starts afresh.
-REMEMBERED = 200_000
+#: Pieces and fragments that a worker remembers at most.
+REMEMBERED = 300_000
+#: Pieces of a text that are looked up at a time.
+LOOKED_UP = 50_000
 #: Bytes of ids and decoded text in one batch that a worker returns.
 BATCH_BYTES = 8 << 20
 
@@ -48,9 +50,14 @@ class FragmentEncoder:
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.last = self.tokenizer.model
         self.inner = models.BPE(vocab=model["vocab"], merges=merges) if self.suffix else self.last
-        self.between = " " if self.tokenizer.decoder is None else ""
         self.fragments: dict[tuple[str, bool], list[int]] = {}
-        self.pieces: dict[str, tuple[bytes, str]] = {"": (b"", "")}
+        #: Ids of pieces met lately, and of those met before that.
+        self.pieces: dict[str, bytes] = {"": b""}
+        self.earlier: dict[str, bytes] = {}
+        #: Without a decoder, tokens are joined as they stand in the vocabulary.
+        self.tokens = None
+        if self.tokenizer.decoder is None:
+            self.tokens = [self.tokenizer.id_to_token(i) or "" for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
 
     def fragment(self, text: str, last: bool) -> list[int]:
         ids = self.fragments.get((text, last))
@@ -72,12 +79,13 @@ class FragmentEncoder:
     def pre_tokens(self, text: str) -> list[tuple[str, tuple[int, int]]]:
         return self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
 
-    def keep(self, piece: str, ids: list[int]) -> tuple[bytes, str]:
-        decoded = self.between + self.tokenizer.decode(ids, skip_special_tokens=False) if ids else ""
-        made = array("I", ids).tobytes(), decoded
+    def keep(self, piece: str, ids: bytes) -> bytes:
+        """Remember a piece.  When there are too many, those not met lately are forgotten."""
         if len(piece) <= 64:
-            self.pieces[piece] = made
-        return made
+            if len(self.pieces) >= REMEMBERED // 2:
+                self.pieces, self.earlier = {"": b""}, self.pieces
+            self.pieces[piece] = ids
+        return ids
 
     def learn(self, pieces: list[str]) -> None:
         """Encode plain pieces together, so that the tokenizer splits them in one call."""
@@ -86,15 +94,15 @@ class FragmentEncoder:
         at, ids = 0, []
         for token, (start, _) in self.pre_tokens(text):
             while start >= ends[at]:
-                self.keep(pieces[at], ids)
+                self.keep(pieces[at], array("I", ids).tobytes())
                 at, ids = at + 1, []
             ids += self.pre_token(token)
         for piece in pieces[at:]:
-            self.keep(piece, ids)
+            self.keep(piece, array("I", ids).tobytes())
             ids = []
 
-    def piece(self, text: str) -> tuple[bytes, str]:
-        """Ids and decoded text of any piece without blanks and line feeds."""
+    def piece(self, text: str) -> bytes:
+        """Ids of any piece without blanks and line feeds."""
         found = self.pieces.get(text)
         if found is None:
             ids: list[int] = []
@@ -104,20 +112,34 @@ class FragmentEncoder:
                 elif part:
                     for token, _ in self.pre_tokens(self.tokenizer.normalizer.normalize_str(part)):
                         ids += self.pre_token(token)
-            found = self.keep(text, ids)
+            found = self.keep(text, array("I", ids).tobytes())
         return found
 
-    def encode(self, text: str) -> tuple[bytes, str]:
-        """Ids as little-endian unsigned 32-bit integers, and the text they decode to."""
-        if len(self.pieces) >= REMEMBERED:
-            self.pieces = {"": (b"", "")}
-        pieces = text.replace("\n", " ").split(" ")
-        new = [p for p in {*pieces} if p not in self.pieces and len(p) <= 64 and p.split() == [p] and not (self.added and self.split_added.search(p))]
+    def look_up(self, pieces: list[str]) -> bytes:
+        """Ids of the pieces, one after another; plain new ones are learned together."""
+        new = []
+        for p in {*pieces}.difference(self.pieces):
+            ids = self.earlier.get(p)
+            if ids is not None:
+                self.keep(p, ids)
+            elif len(p) <= 64 and p.split() == [p] and not (self.added and self.split_added.search(p)):
+                new.append(p)
         if new:
             self.learn(new)
         known, piece = self.pieces.get, self.piece
-        parts = [known(p) or piece(p) for p in pieces]
-        return b"".join([p[0] for p in parts]), "".join([p[1] for p in parts])[len(self.between):]
+        found = [known(p) for p in pieces]
+        if None in found:
+            found = [piece(p) if ids is None else ids for p, ids in zip(pieces, found)]
+        return b"".join(found)
+
+    def encode(self, text: str) -> tuple[bytes, str]:
+        """Ids as little-endian unsigned 32-bit integers, and the text they decode to."""
+        pieces = text.replace("\n", " ").split(" ")
+        ids = b"".join([self.look_up(pieces[i:i + LOOKED_UP]) for i in range(0, len(pieces), LOOKED_UP)])
+        numbers = memoryview(ids).cast("I")
+        if self.tokens is None:
+            return ids, self.tokenizer.decode(numbers.tolist(), skip_special_tokens=False)
+        return ids, " ".join(map(self.tokens.__getitem__, numbers))
 
 
 _ENCODERS: dict[str, FragmentEncoder] = {}
@@ -130,20 +152,20 @@ def encoder(path: str) -> FragmentEncoder:
     return _ENCODERS[path]
 
 
-def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``ids`` (binary, little-endian unsigned 32-bit) and ``decoded`` (string).
 
-    A null or empty text gives no ids and an empty text.  Repeated rows stay.
+    Only the columns ``keep`` are carried along, or all if it is not given.  A null or empty text gives no ids and an empty text.  Repeated rows stay.
     Columns of ``docs`` named ``ids`` or ``decoded`` are replaced.
     """
-    frame = packed(docs)
-    names = docs.columns
+    frame = packed(docs.select(*[docs[f"`{c}`"] for c in keep]) if keep else docs)
+    source = docs.select(F.struct(*[docs[f"`{c}`"] for c in keep or docs.columns]).alias("row"), docs[text].alias("text"))
 
-    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def batches(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer)
-        for batch in source:
+        for batch in arrived:
             at, size, ids, decoded = 0, 0, [], []
-            texts = batch.column(0).field(names.index(text))
+            texts = batch.column(1)
             for i, value in enumerate(texts):
                 made = own.encode(value.as_py() or "")
                 ids.append(made[0])
@@ -154,13 +176,13 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
                     at, size, ids, decoded = i + 1, 0, [], []
 
     schema = widened(frame, ids="binary", decoded="string")
-    return unpacked(frame.mapInArrow(batches, schema), ids=F.col("ids"), decoded=F.col("decoded"))
+    return unpacked(source.mapInArrow(batches, schema), ids=F.col("ids"), decoded=F.col("decoded"))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text for every document."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
-    return digests(encode(docs, tokenizer_file("word_bpe_49k.json")))
+    return digests(encode(docs, tokenizer_file("word_bpe_49k.json"), keep=["doc_id"]))
 
 
 def digests(encoded: DataFrame) -> DataFrame:
