@@ -30,7 +30,7 @@ COMMON = 50
 #: Common shingles that are left out at most; the bar rises with the corpus.
 MOST_COMMON = 1_000_000
 #: Shingles or sketch words that a task gathers before it passes them on.
-GATHERED = 1_000_000
+GATHERED = 500_000
 #: Bits that keep the words of common documents apart from those of others.
 DENSE = np.uint64(0x5851F42D4C957F2D)
 
@@ -129,8 +129,8 @@ def bands(n: int) -> list[tuple[int, int]]:
     return out
 
 
-def sketch(own: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The sketch words on which a set meets others.
+def sketch(own: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sketch words on which a set meets others, and the room after each.
 
     ``own`` is sorted; ``ranks`` is 0 for its rare shingles and numbers common
     ones, which are left out, from the least frequent.  Of each band's sketch
@@ -138,6 +138,8 @@ def sketch(own: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     set that has too few, because most of its shingles are common, also meets
     others of that kind on single shingles, the rarest first: a quarter of
     them and one more, since linked sets hold three quarters of each other.
+    The room is how many shingles the set has from the word's place on, in the
+    order common to all sets: two sets that meet there first share no more.
     """
     n, rare = len(own), own[ranks == 0]
     out, dense = [], False
@@ -152,40 +154,46 @@ def sketch(own: np.ndarray, ranks: np.ndarray) -> np.ndarray:
             parity = np.bitwise_xor.reduceat(w.mix(rare[:end]), firsts)
             out.append(w.mix(parity + place[firsts] * np.uint64(64) + np.uint64(band)))
         dense |= len(firsts) < needed
+    room = np.full(sum(map(len, out)), n)
     if dense:
         out.append(w.mix(own[np.argsort(ranks, kind="stable")[:n * (OF - SHARED) // OF + 1]] ^ DENSE))
-    return np.concatenate(out)
+        room = np.concatenate([room, n - np.arange(len(out[-1]))])
+    return np.concatenate(out), room
 
 
-def _packs(keys: np.ndarray, nodes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Sketch words and nodes packed by bucket.
+def _packs(keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Sketch words, nodes and their sizes packed by bucket.
 
     Words that repeat here are known to be shared: their rows are spread over
     the buckets and only one goes to the word's own, so that no bucket gathers
     all documents of a frequent word.
     """
     order = np.argsort(keys, kind="stable")
-    keys, nodes = keys[order], nodes[order]
+    keys, nodes, sizes = keys[order], nodes[order], sizes[order]
     new = np.concatenate([[True], keys[1:] != keys[:-1]])
     again = ~new | np.append(~new[1:], False)
     home = (keys[new] >> np.uint64(20)) % np.uint64(buckets)
     away = (nodes[again].view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
     rows = []
-    for known, bucket, k, v in ((False, home, keys[new], nodes[new]), (True, away, keys[again], nodes[again])):
+    for known, bucket, which in ((False, home, new), (True, away, again)):
         order = np.argsort(bucket, kind="stable")
-        bucket, k, v = bucket[order], k[order], v[order]
+        bucket, k, v, n = bucket[order], keys[which][order], nodes[which][order], sizes[which][order]
         edges = [0, *(np.flatnonzero(np.diff(bucket)) + 1), len(bucket)]
-        rows += [(int(bucket[a]), known, k[a:b].tobytes(), v[a:b].tobytes()) for a, b in zip(edges, edges[1:]) if b > a]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.bool_(), pa.binary(), pa.binary()))], ["bucket", "known", "keys", "nodes"])
+        rows += [(int(bucket[a]), known, k[a:b].tobytes(), v[a:b].tobytes(), n[a:b].tobytes()) for a, b in zip(edges, edges[1:]) if b > a]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()))], ["bucket", "known", "keys", "nodes", "sizes"])
 
 
 def meetings(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
-    """(word, node) of every sketch word that several different sets share; ``common`` starts with the least frequent shingle."""
+    """(word, node, n, room) of every sketch word that several different sets share.
+
+    ``n`` is the node's number of shingles and ``room`` how many it has from the
+    word on.  ``common`` starts with the least frequent shingle.
+    """
     order = np.argsort(common)
     sent = docs.sparkSession.sparkContext.broadcast((common[order], order + 1))
 
     def sketched(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (known, known_ranks), keys, nodes, size, seen = sent.value, [], [], 0, set()
+        (known, known_ranks), keys, nodes, sizes, size, seen = sent.value, [], [], [], 0, set()
         for batch in source:
             for first, to in w.slices(batch.column(0)):
                 every, bounds = shingle_sets(batch.column(0).slice(first, to - first))
@@ -196,31 +204,33 @@ def meetings(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
                 for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
                     if a < b and (own := node(every[a:b])) not in seen:
                         seen.add(own)
-                        keys.append(sketch(every[a:b], ranks[a:b]))
-                        nodes.append(np.full(len(keys[-1]), own))
+                        found, room = sketch(every[a:b], ranks[a:b])
+                        keys.append(found)
+                        nodes.append(np.full(len(found), own))
+                        sizes.append((room << 32) + (b - a))
                         size += len(keys[-1])
                 if size >= GATHERED:
-                    yield _packs(np.concatenate(keys), np.concatenate(nodes), buckets)
-                    keys, nodes, size, seen = [], [], 0, set()
+                    yield _packs(np.concatenate(keys), np.concatenate(nodes), np.concatenate(sizes), buckets)
+                    keys, nodes, sizes, size, seen = [], [], [], 0, set()
         if size:
-            yield _packs(np.concatenate(keys), np.concatenate(nodes), buckets)
+            yield _packs(np.concatenate(keys), np.concatenate(nodes), np.concatenate(sizes), buckets)
 
     def shared(packs: pa.Table) -> pa.Table:
         out = []
         for known in (True, False):
             part = packs.filter(pa.compute.equal(packs["known"], known))
-            keys, nodes = (np.frombuffer(b"".join(part[c].to_pylist()), dtype=np.int64) for c in ("keys", "nodes"))
+            keys, nodes, sizes = (np.frombuffer(b"".join(part[c].to_pylist()), dtype=np.int64) for c in ("keys", "nodes", "sizes"))
             if not known:
                 order = np.argsort(keys)
-                keys, nodes = keys[order], nodes[order]
+                keys, nodes, sizes = keys[order], nodes[order], sizes[order]
                 same = keys[1:] == keys[:-1]
                 again = np.append(same, False) | np.insert(same, 0, False) if len(keys) else np.zeros(0, dtype=bool)
-                keys, nodes = keys[again], nodes[again]
-            out.append(pa.table({"word": keys, "node": nodes}))
+                keys, nodes, sizes = keys[again], nodes[again], sizes[again]
+            out.append(pa.table({"word": keys, "node": nodes, "n": sizes & 0xFFFFFFFF, "room": sizes >> 32}))
         return pa.concat_tables(out)
 
-    packs = docs.select("text").mapInArrow(sketched, "bucket int, known boolean, keys binary, nodes binary")
-    return packs.groupBy("bucket").applyInArrow(shared, "word bigint, node bigint").distinct()
+    packs = docs.select("text").mapInArrow(sketched, "bucket int, known boolean, keys binary, nodes binary, sizes binary")
+    return packs.groupBy("bucket").applyInArrow(shared, "word bigint, node bigint, n bigint, room bigint").distinct()
 
 
 def sets_of(docs: DataFrame, versions: DataFrame) -> DataFrame:
@@ -272,16 +282,20 @@ def links(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def different_meetings(met: DataFrame) -> DataFrame:
-    """``met`` with one word for each group of nodes: words on which the same nodes meet tell the same."""
-    groups = met.groupBy("word").agg(*[F.sum(F.xxhash64(F.lit(seed), "node").cast("decimal(38,0)")).alias(f"sum{seed}") for seed in (1, 2)])
-    return met.join(groups.groupBy("sum1", "sum2").agg(F.min("word").alias("word")).select("word"), "word")
+    """``met`` with one word for each group of nodes: the first of those on which the same nodes meet.
+
+    All sets have their shingles in the same order, so that the word with most
+    room for one node has most for all.
+    """
+    groups = met.groupBy("word").agg(F.sum("room").alias("room"), *[F.sum(F.xxhash64(F.lit(seed), "node").cast("decimal(38,0)")).alias(f"sum{seed}") for seed in (1, 2)])
+    return met.join(groups.groupBy("sum1", "sum2").agg(F.max(F.struct("room", "word"))["word"].alias("word")).select("word"), "word")
 
 
 def open_words(met: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """(word, node, component) of the words on which several components meet."""
+    """(word, node, n, room, component) of the words on which several components meet."""
     placed = met.withColumn("component", F.col("node"))
     if groups is not None:
-        placed = met.join(groups, "node", "left").select("word", "node", F.coalesce("component", "node").alias("component"))
+        placed = met.join(groups, "node", "left").select("word", "node", "n", "room", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("word").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("word")
     return written(placed.join(mixed, "word"), "open-words")
 
@@ -309,20 +323,24 @@ def best_partners(left: DataFrame, turn: int) -> DataFrame:
 
 
 def open_pairs(left: DataFrame) -> DataFrame:
-    """All pairs of different components that meet on a word.
+    """All pairs of different components that meet on a word and may be similar.
 
-    Copies of one text meet on many words.  Each word therefore has a cover,
-    the largest group that one of its nodes is in, and leaves the pairs that
-    are in the cover as well to that one.
+    Similar sets with s shingles together share 3 s / 7, so the first that they
+    share leaves room for as many in both.  Copies of one text meet on many
+    words.  Each word therefore has a cover, the largest group that one of its
+    nodes is in, and leaves the pairs that are in the cover as well, with no less
+    room, to that one.
     """
-    sized = left.join(left.groupBy("word").agg(F.count("node").alias("n"), F.min(F.struct(F.xxhash64("node").alias("draw"), "node"))["node"].alias("hub")), "word")
-    homes = sized.groupBy(F.col("node").alias("hub")).agg(F.max(F.struct("n", "word"))["word"].alias("cover"))
+    sized = left.join(left.groupBy("word").agg(F.count("node").alias("met"), F.min(F.struct(F.xxhash64("node").alias("draw"), "node"))["node"].alias("hub")), "word")
+    homes = sized.groupBy(F.col("node").alias("hub")).agg(F.max(F.struct("met", "word"))["word"].alias("cover"))
     covers = sized.where("node = hub").select("word", "hub").join(homes, "hub").where("cover != word").select("word", "cover")
-    covered = (left.join(covers, "word").select("word", "node", "cover")
-               .join(left.select(F.col("word").alias("cover"), "node"), ["cover", "node"]).select("word", "node"))
+    covered = (left.join(covers, "word").select("word", "node", "cover", "room")
+               .join(left.select(F.col("word").alias("cover"), "node", F.col("room").alias("more")), ["cover", "node"])
+               .where("more >= room").select("word", "node"))
     new = written(left.join(covered, ["word", "node"], "left_anti"), "new-meetings")
-    right = left.select("word", F.col("node").alias("b"), F.col("component").alias("other"))
-    return (new.join(right, "word").where("component != other")
+    right = left.select("word", F.col("node").alias("b"), F.col("component").alias("other"), F.col("n").alias("m"), F.col("room").alias("space"))
+    enough = F.least("room", "space") * (OF + SHARED) >= (F.col("n") + F.col("m")) * SHARED
+    return (new.join(right, "word").where((F.col("component") != F.col("other")) & enough)
             .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
 
 
@@ -380,8 +398,8 @@ def one_of_each_group(docs: DataFrame, text: str = "text", key: str = "doc_id")
 
     Rows without a key stay only where no key is in their group, and then all do.
     """
-    kept = near_duplicates(docs, text, key).where(F.col("component_id") != F.col(key)).select(F.col(key).alias("dropped")).distinct()
-    return docs.join(small_side(kept), docs[key] == F.col("dropped"), "left_anti")
+    dropped = near_duplicates(docs, text, key).where(F.col("component_id") != F.col(key)).select(F.col(key).alias("dropped")).distinct()
+    return unpacked(packed(docs, key=F.col("row")[key]).join(small_side(dropped), F.col("key") == F.col("dropped"), "left_anti"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
