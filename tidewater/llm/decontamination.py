@@ -161,12 +161,12 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
     return unpacked(frame, matches=F.col("matches"))
 
 
-def without_test_passages(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def without_test_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` whose texts match no test item."""
-    names = [c for c in docs.columns if c.lower() != "matches"]
-    if len(names) < len(docs.columns):
-        raise ValueError("docs has a column named matches")
-    return with_matches(docs, benchmark, **options).where(F.size("matches") == 0).select(*[F.col(f"`{c}`") for c in names])
+    # Numbered names can't clash with the column of matches.
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    found = with_matches(numbered, benchmark, text=f"c{docs.columns.index(text)}", **options)
+    return found.where(F.size("matches") == 0).drop("matches").toDF(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
