@@ -113,7 +113,7 @@ def test_month_matrix(spark):
     assert len(rows) == 1 and rows[0].m01 == 2.0 and rows[0].m02 is None
 
 
-def test_exact_median_matches_numpy_with_hot_group_and_ties(spark):
+def test_summaries_match_numpy_with_hot_group_and_ties(spark):
     import random
 
     import numpy as np
@@ -121,10 +121,39 @@ def test_exact_median_matches_numpy_with_hot_group_and_ties(spark):
     rows = [("hot", float(rng.randint(0, 400)) / 4) for _ in range(5000)]  # many ties
     rows += [("wide", rng.uniform(-1e6, 1e6)) for _ in range(301)]
     rows += [("one", 3.5), ("two", 1.0), ("two", 2.0), ("same", 5.0), ("same", 5.0), ("same", 5.0)]
-    rows += [("tail", 0.0)] * 50 + [("tail", 1e9)]  # one far value squeezes the rest into bucket 0
+    rows += [("tail", 0.0)] * 50 + [("tail", 1e9)]  # one far value
     rows += [("nulls", None), ("nulls", 4.0)]
-    df = spark.createDataFrame(rows, "k string, value double")
-    got = {r.k: r.median for r in O.exact_median(df, ["k"], "value", buckets=16).collect()}
+    rows += [("none", None), ("far", 1e15), *(("far", x / 7) for x in range(900))]
+    counts = spark.createDataFrame(rows, "k string, value double").groupBy("k", "value").agg(F.count("*").alias("n"))
+    got = {r.k: r for r in O.summaries(counts, ["k"], parts=16).collect()}
     for key in {k for k, _ in rows}:
-        vals = [v for k, v in rows if k == key and v is not None]
-        assert got[key] == pytest.approx(float(np.median(vals)), rel=1e-12), key
+        vals, r = [v for k, v in rows if k == key and v is not None], got[key]
+        assert r["count"] == len(vals)
+        if not vals:
+            assert (r.median, r.mean, r.std, r.min) == (None,) * 4
+            continue
+        assert r.median == pytest.approx(float(np.median(vals)), rel=1e-12), key
+        assert (r.mean, r.min, r.max) == (pytest.approx(np.mean(vals), rel=1e-12), min(vals), max(vals))
+        assert r.std == (pytest.approx(np.std(vals, ddof=1), rel=1e-9, abs=1e-12) if len(vals) > 1 else None)
+    # A far value leaves the parts even.
+    _, placed = O.in_parts(counts.filter("k = 'far'"), ["k"], 16)
+    assert max(r["count"] for r in placed.groupBy("_part").count().collect()) < 100
+
+
+def test_layers_add_up_to_the_station(spark, small):
+    from tidewater.plans import explore
+    whole = {(r.station_id, r.variable): r.value for r in explore.station_statistics(spark, small).filter("statistic = 'count'").collect()}
+    parts = {}
+    rows = explore.station_statistics_by_layer(spark, small).collect()
+    for r in rows:
+        if r.statistic == "count":
+            parts[r.station_id, r.variable] = parts.get((r.station_id, r.variable), 0) + r.value
+    assert parts == whole and {r.layer for r in rows} >= {"S", "B"}
+    values = {}
+    for r in explore.decoded_observations(spark, small).select("station_id", "layer", "Temp_C").collect():
+        values.setdefault((r.station_id, r.layer or "S"), []).append(r.Temp_C)
+    medians = {(r.station_id, r.layer): r.value for r in rows if r.variable == "Temp_C" and r.statistic == "median"}
+    assert set(medians) == {k for k in values if k[0] is not None}
+    for key, found in medians.items():
+        known = sorted(v for v in values[key] if v is not None)
+        assert found == (pytest.approx((known[(len(known) - 1) // 2] + known[len(known) // 2]) / 2) if known else None)

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import bag
 from tidewater.operators import upsert as U
 from tidewater.operators import workbooks as WB
 from tidewater.plans import warehouse as W
@@ -78,7 +79,7 @@ def test_upsert_is_idempotent_and_skips_unchanged_writes(spark):
 def test_rerun_changes_nothing(spark, small):
     rows = {(r.table, r.run): r.upserted for r in W.rerun_warehouse_load(spark, small).collect()}
     assert rows[("stations", 2)] == 0 and rows[("data", 2)] == 0
-    assert rows[("data", 1)] >= 0
+    assert rows[("data", 1)] == W.detect_changed_records(spark, small).filter("status != 'unchanged'").count() > 0
 
 
 def test_replay_final_state_matches_last_writer(spark, small):
@@ -95,10 +96,40 @@ def test_duplicate_keys_null_safe(spark):
     assert sorted((r.row_no, r.n_key) for r in got) == [(1, 2), (2, 2)]
 
 
-@pytest.mark.parametrize("name", ["select_workbook_sheets", "harmonize_headers", "schema_drift_report",
-                                  "station_registry_conflicts", "suggest_column_names", "detect_changed_records"])
-def test_jobs_run_on_tables(spark, small, name):
-    assert getattr(W, name)(spark, small).count() >= 0
+def test_reports_state_what_the_sheets_hold(spark, small):
+    """Dropped columns, conflicting stations and suggested names against plain versions over the same headers and records."""
+    headers = [r for r in W.harmonize_headers(spark, small).collect()]
+    stored = set(spark.read.parquet(f"{small}/stored_observations.parquet").columns)
+    n_cells = {(r.source_file, r.sheet, r.col_no): r.n for r in spark.read.parquet(f"{small}/sheet_cells.parquet").filter("row_no > 1")
+               .groupBy("source_file", "sheet", "col_no").agg(F.count("*").alias("n")).collect()}
+    dropped = {}
+    for h in headers:
+        if h.target == "data" and h.column_name not in stored:
+            sheets, n = dropped.setdefault(h.column_name, (set(), []))
+            sheets.add((h.source_file, h.sheet))
+            n.append(n_cells.get((h.source_file, h.sheet, h.col_no), 0))
+    assert dropped and {tuple(r) for r in W.schema_drift_report(spark, small).collect()} == {(c, len(s), sum(n)) for c, (s, n) in dropped.items()}
+
+    listings = {}
+    for r in W.station_records(spark, small).collect():
+        listings.setdefault(r.station_id, []).append(((r.source_file, r.sheet, r.row_no, r.workbook), tuple(r[a] for a in W.STATION_ATTRS)))
+    conflicts = {(i, len(v), len({a for _, a in v}), min(v, key=lambda x: x[0])[0][0]) for i, v in listings.items() if len({a for _, a in v}) > 1}
+    assert {tuple(r) for r in W.station_registry_conflicts(spark, small).collect()} == conflicts
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, left = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(left[j] + 1, row[-1] + 1, left[j - 1] + (x != y)))
+        return row[-1]
+
+    names = {(r.target, r.canonical) for r in spark.read.parquet(f"{small}/header_aliases.parquet").collect()}
+    expected = set()
+    for r in W.unmapped_header_audit(spark, small).collect():
+        close = sorted((distance(r.header, n.lower()), n) for t, n in names if t == r.target)[:5]
+        expected |= {(r.target, r.header, rank, n, d) for rank, (d, n) in enumerate(close, 1)}
+    assert expected and {tuple(r) for r in W.suggest_column_names(spark, small).collect()} == expected
 
 
 def test_sentinel_round_trip(spark):
@@ -129,9 +160,9 @@ def test_load_warehouse_reports_and_writes_only_changes(spark, small):
     first = W.load_warehouse(spark, small)
     assert set(first) == {"stations", "data"}
     for name, result in first.items():
-        assert result.upserted >= 0 and (result.table_path is not None) == (result.upserted > 0)
+        assert (result.table_path is not None) == (result.upserted > 0)
         assert result.unmapped.filter(F.col("target") != name).count() == 0
-    assert first["data"].dropped_columns.count() >= 0
+    assert bag(first["data"].dropped_columns.collect()) == bag(W.schema_drift_report(spark, small).collect())
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

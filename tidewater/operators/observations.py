@@ -2,9 +2,9 @@
 per-station statistics.
 
 Measurements are stored wide, one column per variable.  Statistics are taken
-over the long view produced by ``unpivot``; Spark plans the unpivot as an
-``Expand`` that sits below the partial aggregate, so only per-partition
-partial results cross the shuffle, however many rows one station holds.
+from counts of each value, taken over the long view produced by ``unpivot``;
+Spark plans the unpivot as an ``Expand`` that sits below the partial aggregate,
+so repeated values are counted before they cross the shuffle.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions import columns as C
+from tidewater.operators import upsert as U
 
 # The measurement columns of the observation table, in table order.
 MEASUREMENTS = [
@@ -66,69 +67,83 @@ def long_values(obs: DataFrame, ids: list[str], variables: list[str] | None = No
         .unpivot(ids, variables, "variable", "value")
 
 
-def summary_columns(value: str = "value") -> list[Column]:
-    v = F.col(value)
-    return [F.avg(v).alias("mean"), F.median(v).alias("median"), F.min(v).alias("min"),
-            F.max(v).alias("max"), F.stddev_samp(v).alias("std"), F.count(v).cast("double").alias("count")]
+def value_counts(obs: DataFrame, keys: list[str]) -> DataFrame:
+    """How often each value of each variable occurs per key; missing values are counted as well.
+
+    Counts of several parts add up to those of the whole, so they can be kept
+    part by part, and every statistic follows from them.
+    """
+    return long_values(obs, keys).groupBy(*keys, "variable", "value").agg(F.count("*").alias("n"))
 
 
-MEDIAN_BUCKETS = 1024
+#: Parts of equally many distinct values in which the middle of a group is searched for.
+PARTS = 100
 
 
-def exact_median(df: DataFrame, keys: list[str], value: str = "value",
-                 buckets: int = MEDIAN_BUCKETS) -> DataFrame:
-    """Exact median of ``value`` per key (mean of the two middle values when even).
+def in_parts(counts: DataFrame, keys: list[str], parts: int) -> tuple[DataFrame, DataFrame]:
+    """Each key's count, extremes and cuts, and its values with their part and distance from a middle value.
 
-    No group is gathered in one place: rows are first counted per (key,
-    value) with partial aggregation; each key's value range is cut into
-    equal-width buckets whose counts locate the one or two buckets holding
-    the middle ranks; only the distinct values of those buckets are ranked,
-    with a window per (key, bucket).  Keys without values are absent.
+    Cuts are approximate percentiles of the distinct values, so that the parts
+    hold nearly equally many of them however far the extremes lie apart.
     """
-    v = F.col(value)
-    counts = df.filter(v.isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_c"))
-    ranges = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"), F.min(value).alias("_lo"),
-                                       F.max(value).alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(width > 0, F.least(F.floor((v - F.col("_lo")) / width * buckets).cast("int"),
-                                       F.lit(buckets - 1))).otherwise(F.lit(0))
-    placed = counts.join(ranges, keys).withColumn("_b", bucket)
-    order = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = (placed.groupBy(*keys, "_b", "_n").agg(F.sum("_c").alias("_bc"))
-                  .withColumn("_before", F.coalesce(F.sum("_bc").over(order), F.lit(0)))
-                  .withColumn("_k1", F.floor((F.col("_n") + 1) / 2))
-                  .withColumn("_k2", F.floor(F.col("_n") / 2) + 1))
-    def holds(k: str) -> Column:
-        return (F.col("_before") < F.col(k)) & (F.col(k) <= F.col("_before") + F.col("_bc"))
-
-    targets = per_bucket.filter(holds("_k1") | holds("_k2")).select(*keys, "_b", "_before", "_k1", "_k2")
-    within = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (placed.join(targets, [*keys, "_b"])
-              .withColumn("_hi_rank", F.col("_before") + F.sum("_c").over(within))
-              .withColumn("_lo_rank", F.col("_hi_rank") - F.col("_c") + 1))
-
-    def at(k):
-        return F.max(F.when((F.col("_lo_rank") <= F.col(k)) & (F.col(k) <= F.col("_hi_rank")), v))
-
-    return ranked.groupBy(*keys).agg(((at("_k1") + at("_k2")) / 2).alias("median"))
-
-
-def station_statistics(obs: DataFrame) -> DataFrame:
-    """Every statistic of every variable per station, in long form.
-
-    Mean, min, max, standard deviation and count are partial aggregates; the
-    exact median comes from ``exact_median``, which never gathers a station's
-    values in one task however many rows the station holds.
+    v, n = F.col("value"), F.col("n")
+    cuts = F.percentile_approx(v, [i / parts for i in range(1, parts)], 10 * parts)
+    groups = counts.groupBy(*keys).agg(F.coalesce(F.sum(F.when(v.isNotNull(), n)), F.lit(0)).alias("_n"),
+                                       F.min(v).alias("min"), F.max(v).alias("max"), cuts.alias("_cuts"))
+    placed = (counts.filter(v.isNotNull()).join(groups.select(*keys, "_n", "_cuts"), keys)
+              .withColumn("_part", F.size(F.filter("_cuts", lambda c: c < v)))
+              .withColumn("_from", v - F.get("_cuts", F.lit(parts // 2 - 1))).drop("_cuts"))
+    return groups, placed
+
+
+def summaries(counts: DataFrame, keys: list[str], parts: int = PARTS) -> DataFrame:
+    """mean, median, min, max, std and count per key, from ``counts`` (keys, value, n).
+
+    The median is exact (the mean of the two middle values when even) without
+    gathering a group in one place: its values are cut into parts, whose counts
+    tell which one or two hold the middle, and only those are ranked.  Sums are
+    taken around a middle value, which keeps the standard deviation precise.
     """
-    long = long_values(obs.filter(F.col("station_id").isNotNull()), ["station_id"])
-    v = F.col("value")
-    stats = long.groupBy("station_id", "variable").agg(
-        F.avg(v).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"),
-        F.stddev_samp(v).alias("std"), F.count(v).cast("double").alias("count"))
-    med = exact_median(long, ["station_id", "variable"])
-    stats = stats.join(med, ["station_id", "variable"], "left").select(
-        "station_id", "variable", *STATISTICS)
-    return stats.unpivot(["station_id", "variable"], STATISTICS, "statistic", "value")
+    v, n = F.col("value"), F.col("n")
+    groups, placed = in_parts(counts, keys, parts)
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    told = (placed.groupBy(*keys, "_n", "_part").agg(F.sum("n").alias("_held"), F.sum(n * F.col("_from")).alias("_s1"),
+                                                     F.sum(n * F.col("_from") ** 2).alias("_s2"))
+            .withColumn("_before", F.coalesce(F.sum("_held").over(before), F.lit(0)))
+            .withColumn("_s1", F.sum("_s1").over(group)).withColumn("_s2", F.sum("_s2").over(group)))
+    middle = [F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1]
+
+    def within(k: Column, low: Column, size: Column) -> Column:
+        return (low < k) & (k <= low + size)
+
+    target = told.filter(within(middle[0], F.col("_before"), F.col("_held")) | within(middle[1], F.col("_before"), F.col("_held")))
+    order = Window.partitionBy(*keys, "_part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (placed.select(*keys, "_part", "value", "n", "_from").join(target.drop("_held"), [*keys, "_part"])
+              .withColumn("_low", F.col("_before") + F.coalesce(F.sum("n").over(order), F.lit(0))))
+    lower, upper = (F.max(F.when(within(k, F.col("_low"), n), v)) for k in middle)
+    mean = F.col("_s1") / F.col("_n")
+    spread = F.greatest(F.col("_s2") - F.col("_s1") * mean, F.lit(0.0))
+    found = (ranked.groupBy(*keys, "_n", "_s1", "_s2").agg(((lower + upper) / 2).alias("median"), F.max(v - F.col("_from")).alias("_centre"))
+             .select(*keys, (F.col("_centre") + mean).alias("mean"), "median",
+                     F.when(F.col("_n") > 1, F.sqrt(spread / (F.col("_n") - 1))).alias("std")))
+    return (groups.join(found, keys, "left")
+            .select(*keys, "mean", "median", "min", "max", "std", F.col("_n").cast("double").alias("count")))
+
+
+def statistics_of(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Every statistic of every variable per key, in long form, from ``value_counts``."""
+    return summaries(counts, [*keys, "variable"]).unpivot([*keys, "variable"], STATISTICS, "statistic", "value")
+
+
+def station_statistics(obs: DataFrame, keys: tuple[str, ...] = ("station_id",)) -> DataFrame:
+    """Every statistic of every variable per station (or per ``keys``), in long form.
+
+    The observations are read once, to count their values; the counts are
+    written and all statistics come from them.  Rows with a null key are left out.
+    """
+    known = obs.dropna(subset=list(keys))
+    return statistics_of(U.reread(obs.sparkSession, value_counts(known, list(keys)), "value-counts"), list(keys))
 
 
 def across_stations(stats: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import columns as C
 from tidewater.operators import observations as O
+from tidewater.operators import upsert as U
+from tidewater.operators.workbooks import DEFAULT_LAYER
 from tidewater.operators.trend import MEAN_DIGITS, seasonal_trend
 from tidewater.sources.tables import STORED_OBSERVATIONS, STORED_STATIONS, read_table
 
@@ -32,6 +34,15 @@ def station_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.station_statistics(decoded_observations(spark, tables_dir))
 
 
+def station_statistics_by_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, median, min, max, std and count of every variable per station and sampling layer.
+
+    A missing layer counts as the surface, as in the warehouse load.
+    """
+    obs = decoded_observations(spark, tables_dir).withColumn("layer", F.coalesce("layer", F.lit(DEFAULT_LAYER)))
+    return O.station_statistics(obs, ("station_id", "layer"))
+
+
 def station_stats_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, minimum and maximum across stations of every variable and statistic."""
     return O.across_stations(station_statistics(spark, tables_dir))
@@ -39,7 +50,7 @@ def station_stats_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extreme_stations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The k stations furthest from the median of every variable and statistic."""
-    stats = station_statistics(spark, tables_dir)
+    stats = U.reread(spark, station_statistics(spark, tables_dir), "station-statistics")
     top = O.furthest_from_median(stats, O.across_stations(stats), k)
     stations = decoded_stations(spark, tables_dir).select("station_id", "station_type", "latitude", "longitude")
     return (top.join(stations, "station_id", "left")
@@ -66,6 +77,7 @@ def explore_station_variable(spark: SparkSession, tables_dir: str, variable: str
         raise ValueError(f"unknown statistic {statistic!r}; choose one of {', '.join(O.STATISTICS)}")
     stats = (O.station_statistics(decoded_observations(spark, tables_dir).select("station_id", variable))
              .filter(F.col("statistic") == statistic))
+    stats = U.reread(spark, stats, "station-statistics")
     top = O.furthest_from_median(stats, O.across_stations(stats), k).select("station_id", F.lit(True).alias("_x"))
     name = f"{variable}_{statistic}"
     stations = O.projected(decoded_stations(spark, tables_dir))
@@ -140,12 +152,9 @@ def station_variable_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def variable_units(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quantity and unit of each measurement column, for axis and map labels.
-
-    The variables are those of the stored table's rows in long form.
-    """
-    obs = read_table(spark, tables_dir, STORED_OBSERVATIONS)
-    names = O.long_values(obs, []).select("variable").distinct()
+    """Quantity and unit of each measurement column of the stored table, for axis and map labels."""
+    stored = read_table(spark, tables_dir, STORED_OBSERVATIONS).columns
+    names = spark.createDataFrame([(v,) for v in O.MEASUREMENTS if v in stored], "variable string")
     quantity, unit = C.split_variable("variable")
     return names.select("variable", quantity.alias("quantity"), unit.alias("unit"))
 
