@@ -157,3 +157,32 @@ def test_layers_add_up_to_the_station(spark, small):
     for key, found in medians.items():
         known = sorted(v for v in values[key] if v is not None)
         assert found == (pytest.approx((known[(len(known) - 1) // 2] + known[len(known) // 2]) / 2) if known else None)
+
+
+def test_maps_and_overlays_state_what_the_statistics_hold(spark, small):
+    from tidewater.plans import explore
+    stations = {r.station_id: r for r in explore.decoded_stations(spark, small).collect()}
+    radius = 6378137.0
+    points = [(radius * math.radians(r.longitude), radius * math.log(math.tan(math.pi / 4 + math.radians(r.latitude) / 2)))
+              for r in stations.values() if r.longitude is not None and r.latitude is not None]
+    (xs, ys), box = zip(*points), explore.station_map_extent(spark, small).first()
+    dx, dy = 0.03 * (max(xs) - min(xs)), 0.03 * (max(ys) - min(ys))
+    assert tuple(box) == pytest.approx((min(xs) - dx, max(xs) + dx, min(ys) - dy, max(ys) + dy))
+
+    medians = {r.station_id: r.value for r in explore.station_statistics(spark, small).filter("variable = 'NPOC_ppm' and statistic = 'median'").collect()}
+    known = sorted(v for v in medians.values() if v is not None)
+    middle = (known[(len(known) - 1) // 2] + known[len(known) // 2]) / 2
+    far = sorted((i for i, v in medians.items() if v is not None), key=lambda i: (-abs(medians[i] - middle), i))[:5]
+    got = {r.station_id: r for r in explore.explore_station_variable(spark, small).collect()}
+    assert set(got) == set(stations)
+    assert {i: r.NPOC_ppm_median for i, r in got.items()} == {i: medians.get(i) for i in stations}
+    assert {i for i, r in got.items() if r.is_extreme} == set(far) & set(stations)
+
+    years = {}
+    for r in explore.annual_overlay(spark, small).collect():
+        years.setdefault((r.station_id, r.variable), set()).add(r.datetime.year)
+    assert years and {(r.station_id, r.variable): r.years for r in explore.annual_overlay_years(spark, small).collect()} == {k: sorted(v) for k, v in years.items()}
+    with pytest.raises(ValueError, match="unknown variable"):
+        explore.station_series(spark, small, variable="Temp")
+    with pytest.raises(ValueError, match="no observations"):
+        explore.station_series(spark, small, station="nowhere")

@@ -181,6 +181,26 @@ def load_observation_warehouse(spark: SparkSession, tables_dir: str) -> DataFram
     return load_observations(spark, tables_dir)[0]
 
 
+def find_abandoned_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored observations that their workbook no longer lists under that key, with the key it may have now.
+
+    A load never deletes, so a corrected station, time or layer leaves the old
+    row behind.  The record with the same unique id in the same workbook is
+    probably the corrected one.  Rows of workbooks that are gone are not judged.
+    """
+    keys, place = WB.OBSERVATION_KEY, ["workbook", "sheet", "row_no"]
+    recs = U.reread(spark, survey_records(spark, tables_dir).select(*place, "unique_id", "source_file", *keys), "record-keys")
+    is_data, _ = WB.sheet_kind("sheet")
+    books = _cells(spark, tables_dir).filter(is_data).select(C.base_name("source_file").alias("source_file")).distinct()
+    stored = O.decode_sentinels(read_table(spark, tables_dir, STORED_OBSERVATIONS).select(*keys, "unique_id", "source_file")).distinct()
+    listed = recs.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+    left = stored.join(books, "source_file", "left_semi").join(listed, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys], "left_anti")
+    now = (recs.filter(F.col("unique_id").isNotNull()).groupBy("unique_id", "source_file")
+           .agg(F.min(F.struct(*place, *keys)).alias("_now")))
+    return (left.join(now, ["unique_id", "source_file"], "left")
+            .select(*keys, "unique_id", "source_file", *[F.col(f"_now.{k}").alias(f"new_{k}") for k in keys]))
+
+
 # ---- stations -----------------------------------------------------------------------------------
 
 def station_records(spark: SparkSession, tables_dir: str) -> DataFrame:
