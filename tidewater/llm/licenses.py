@@ -23,14 +23,25 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Usual wordings of license notices.
+#: Usual wordings of license notices.  Of two that hold the same words, the one that says more wins.
 NOTICES = {
+    "agpl-3.0": "This work is licensed under the GNU Affero General Public License, version 3",
+    "agpl-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0",
+    "cc-by-nc-4.0-notice": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "cc-by-nc-nd-4.0": "Licensed under CC BY-NC-ND 4.0",
+    "cc-by-nc-nd-4.0-notice": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    "cc-by-nc-sa-4.0": "Licensed under CC BY-NC-SA 4.0",
+    "cc-by-nc-sa-4.0-notice": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "cc-by-nd-4.0-notice": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "cc-by-sa-4.0-notice": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "gpl-3.0": "This work is licensed under the GNU General Public License, version 3",
     "gpl-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "lgpl-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
+    "lgpl-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
     "mit-notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     "mit-release": "Released under the MIT License",
 }
@@ -78,14 +89,32 @@ def phrase_places(texts: DataFrame, phrases: dict[str, str]) -> DataFrame:
             .drop("padded", *cuts))
 
 
+def relatives(sets: dict[str, set[str]]) -> tuple[dict[str, set[str]], dict[str, list[set[str]]]]:
+    """What tells notices apart where one holds all words of another.
+
+    Returns the words that each notice adds to those that it holds, and for each
+    notice what any larger one adds to it.
+    """
+    added, larger = {label: set() for label in sets}, {label: [] for label in sets}
+    for a, own in sets.items():
+        for b, other in sets.items():
+            if own < other:
+                added[b] |= other - own
+                larger[a].append(other - own)
+    return added, larger
+
+
 def containing_blocks(texts: DataFrame, notices: dict[str, str], threshold: float, telling: dict[str, str]) -> DataFrame:
     """(key, version, notice, containment) of every notice with a block that holds ``threshold`` of its words.
 
-    The block must also hold all ``telling`` words of the notice.  ``texts`` has key, version and spaced.  A block is twice as many words as
-    the longest notice has, and blocks overlap by half, so each passage of a
-    notice's length lies whole in one.
+    The block must also hold all ``telling`` words of the notice, and those that
+    it adds to smaller notices; a block that holds what a larger notice adds
+    speaks of that one.  ``texts`` has key, version and spaced.  A block is twice
+    as many words as the longest notice has, and blocks overlap by half, so each
+    passage of a notice's length lies whole in one.
     """
     sets = {label: set(_words(notice)) for label, notice in notices.items()}
+    added, larger = relatives(sets)
     step = max(len(_words(notice)) for notice in notices.values())
     vocabulary = sorted(set().union(*sets.values()))
     words = texts.select("key", "version", F.split("spaced", " ").alias("words"))
@@ -100,7 +129,8 @@ def containing_blocks(texts: DataFrame, notices: dict[str, str], threshold: floa
         starts += [(w, label, i, len(ranked), least, ranked) for i, w in enumerate(ranked[:len(ranked) - least + 1])]
     names = ("word", "notice", "at_notice", "n_notice", "least")
     rows = [F.struct(*[F.lit(v).alias(n) for n, v in zip(names, s)], F.array(*map(F.lit, s[-1])).alias("notice_words"),
-                     F.array(*map(F.lit, _words(telling.get(s[1], "")))).cast("array<string>").alias("telling")) for s in starts]
+                     F.array(*map(F.lit, sorted(added[s[1]].union(_words(telling.get(s[1], "")))))).cast("array<string>").alias("telling"),
+                     F.array(*[F.array(*map(F.lit, sorted(more))) for more in larger[s[1]]]).cast("array<array<string>>").alias("larger")) for s in starts]
     # As many rows as the notices have rare words.
     prefixes = F.broadcast(texts.sparkSession.range(1).select(F.inline(F.array(*rows))))
     ordered = F.array(*map(F.lit, order))
@@ -117,6 +147,7 @@ def containing_blocks(texts: DataFrame, notices: dict[str, str], threshold: floa
     return (placed.join(prefixes, "word")
             .where((F.size("block") >= F.col("least")) & (reachable >= F.col("least")))
             .where((shared >= F.col("least")) & (F.size(F.array_except("telling", "block")) == 0))
+            .where(~F.exists("larger", lambda more: F.size(F.array_except(more, F.col("block"))) == 0))
             .groupBy("key", "version", "notice").agg(F.max(shared / F.col("n_notice")).alias("containment")))
 
 
