@@ -147,11 +147,10 @@ def other_cells(columns: list[str]) -> Column:
     return F.transform(firsts, lambda c: F.struct(c["column_name"].alias("name"), c["value"].alias("value")))
 
 
-def typed(raw: Column, name: str, kind: str) -> Column:
-    """A raw cell text in the warehouse type of its column."""
-    text = C.blank_to_null(raw)
+def typed(text: Column, name: str, kind: str) -> Column:
+    """A cell text (null where the cell holds nothing) in the warehouse type of its column."""
     if name == "station_id":
-        return C.blank_to_null(C.strip(raw)).alias(name)
+        return C.strip(text).alias(name)
     if name == "layer":
         return F.coalesce(text, F.lit(DEFAULT_LAYER)).alias(name)
     if name == "time_local":
@@ -178,8 +177,7 @@ def records(cells: DataFrame, names: DataFrame, target: str, schema: list[tuple[
     out = [F.col("source_file").alias("workbook"), "sheet", "row_no"]
     for name, kind in schema:
         if name == "datetime":
-            out.append(C.combine_datetime(C.blank_to_null(F.col("date")),
-                                          C.blank_to_null(F.col("time_local"))).alias("datetime"))
+            out.append(C.combine_datetime(F.col("date"), F.col("time_local")).alias("datetime"))
         elif name == "source_file":
             out.append(C.base_name("source_file").alias("source_file"))
         else:
