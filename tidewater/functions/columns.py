@@ -20,6 +20,8 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Earth radius of the spherical web-map projection (EPSG:3857), metres.
 EARTH_RADIUS_M = 6378137.0
+# Mean earth radius for distances, kilometres.
+MEAN_EARTH_RADIUS_KM = 6371.0
 
 # Abramowitz and Stegun 7.1.26 coefficients for erfc (absolute error below 1.5e-7).
 ERFC_P = 0.3275911
@@ -160,6 +162,13 @@ def web_mercator_y(lat: str | Column) -> Column:
     return F.lit(EARTH_RADIUS_M) * F.log(F.tan(F.lit(math.pi / 4) + F.radians(col(lat)) / 2))
 
 
+def distance_km(lat1: str | Column, lon1: str | Column, lat2: str | Column, lon2: str | Column) -> Column:
+    """Great-circle distance of two points given in degrees (haversine formula)."""
+    lat1, lon1, lat2, lon2 = (F.radians(col(c)) for c in (lat1, lon1, lat2, lon2))
+    half = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lon2 - lon1) / 2), 2)
+    return 2 * MEAN_EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
 def sanitize_name(c: str | Column) -> Column:
     """Replace characters outside ``[A-Za-z0-9_]`` by ``_``, collapse runs, strip the ends."""
     s = F.regexp_replace(col(c), r"[^A-Za-z0-9_]", "_")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import columns as C
 from tidewater.operators import observations as O
 from tidewater.operators import upsert as U
+from tidewater.operators.positions import station_distances
 from tidewater.operators.workbooks import DEFAULT_LAYER
 from tidewater.operators.trend import MEAN_DIGITS, seasonal_trend
 from tidewater.sources.tables import STORED_OBSERVATIONS, STORED_STATIONS, read_table
@@ -68,6 +69,11 @@ def station_map_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.padded_extent(project_stations(spark, tables_dir))
 
 
+def check_sampling_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far from its listed station each observation was taken, and whether another station is closer."""
+    return station_distances(decoded_observations(spark, tables_dir), decoded_stations(spark, tables_dir), KEY)
+
+
 def explore_station_variable(spark: SparkSession, tables_dir: str, variable: str = "NPOC_ppm",
                              statistic: str = "median", k: int = 5) -> DataFrame:
     """One variable and statistic per station, projected, with the k stations
