@@ -37,21 +37,34 @@ class Seeds(NamedTuple):
 class Items(NamedTuple):
     ids: list
     words: list[np.ndarray]
+    #: Words of each item.
+    lengths: np.ndarray
+    #: Words that a common run needs.
+    min_match: int
     seeds: Seeds
 
 
-def prepared(ids: list, texts: list[str | None], min_match: int) -> Items:
-    """Test items ready to be compared; items with fewer words than ``min_match`` can't match."""
+def prepared(ids: list, texts: list[str | None], min_match: int) -> list[Items]:
+    """Test items ready to be compared; those with fewer words than ``min_match`` only as a whole."""
     found = w.words(pa.array(texts, pa.string()), w.PLAIN_WORDS)
-    own = [found.hashes[a:b] for a, b in zip(found.bounds, found.bounds[1:])]
-    runs = [w.grams(x, min_match) if len(x) >= min_match else x[:0] for x in own]
-    hashes = np.concatenate([np.zeros(0, np.uint64), *runs])
+    needed = np.minimum(np.diff(found.bounds), min_match)
+    out = []
+    for n in np.unique(needed[needed > 0]).tolist():
+        chosen = np.flatnonzero(needed == n)
+        own = [found.hashes[found.bounds[i]:found.bounds[i + 1]] for i in chosen]
+        out.append(Items([ids[i] for i in chosen], own, np.array([len(x) for x in own]), n, _seeds(own, n)))
+    return out
+
+
+def _seeds(own: list[np.ndarray], n: int) -> Seeds:
+    runs = [w.grams(x, n) for x in own]
+    hashes = np.concatenate(runs)
     items = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
-    places = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(r)) for r in runs]])
+    places = np.concatenate([np.arange(len(r)) for r in runs])
     order = np.argsort(hashes, kind="stable")
     flags = np.zeros(1 << 22, dtype=bool)
     flags[hashes & np.uint64(len(flags) - 1)] = True
-    return Items(ids, own, Seeds(hashes[order], items[order], places[order], flags))
+    return Seeds(hashes[order], items[order], places[order], flags)
 
 
 def _common(a: np.ndarray, b: np.ndarray, free_a: np.ndarray, free_b: np.ndarray, n: int) -> list[tuple[int, int]]:
@@ -86,13 +99,13 @@ def tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[tuple[int,
     return out
 
 
-def matches(texts: pa.Array, items: Items, min_match: int, threshold: float) -> list[list[dict]]:
+def matches(texts: pa.Array, items: Items, threshold: float) -> list[list[dict]]:
     """For each text the items that it covers to ``threshold`` at least."""
     out: list[list[dict]] = [[] for _ in range(len(texts))]
-    seeds = items.seeds
+    seeds, min_match = items.seeds, items.min_match
     for first, to in w.slices(texts):
         found = w.words(texts.slice(first, to - first), w.PLAIN_WORDS)
-        if len(found.hashes) < min_match or not len(seeds.hashes):
+        if len(found.hashes) < min_match:
             continue
         runs = w.grams(found.hashes, min_match)
         at = np.flatnonzero(seeds.flags[runs & np.uint64(len(seeds.flags) - 1)])
@@ -106,16 +119,16 @@ def matches(texts: pa.Array, items: Items, min_match: int, threshold: float) ->
         text, at = np.repeat(text, count), np.repeat(at, count)
         pair = np.repeat(left - np.cumsum(count) + count, count) + np.arange(len(at))
         item, place = seeds.items[pair], seeds.places[pair]
-        order = np.lexsort((at, item, text))
+        order = np.lexsort((place, item, text))
         text, at, item, place = text[order], at[order], item[order], place[order]
         edges = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0))
-        for a, b in zip(edges, [*edges[1:], len(text)]):
+        ends = np.append(edges[1:], len(text))
+        # Words of the item in any equal run: many items may share a phrase with a text, few of them enough words.
+        touched = np.minimum(np.diff(place, append=0), min_match)
+        touched[ends - 1] = min_match
+        enough = np.add.reduceat(touched, edges) >= threshold * items.lengths[item[edges]]
+        for a, b in zip(edges[enough], ends[enough]):
             own = items.words[item[a]]
-            touched = np.zeros(len(own) + 1, dtype=int)
-            np.add.at(touched, place[a:b], 1)
-            np.add.at(touched, place[a:b] + min_match, -1)
-            if np.count_nonzero(np.cumsum(touched)) < threshold * len(own):
-                continue
             # The text's words that can match, with a gap where others stood between.
             near = np.unique((at[a:b, None] + np.arange(min_match)).ravel())
             gaps = np.flatnonzero(np.diff(near) > 1) + 1
@@ -135,9 +148,10 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
     """``docs`` with ``matches``: the test items of which a text covers ``threshold`` of the words.
 
     Words are letters and digits, A-Z as a-z, so punctuation and line breaks
-    don't matter.  Only runs of ``min_match`` words count, each word once.
+    don't matter.  Only runs of ``min_match`` words count, each word once;
+    items with fewer words must stand in the text as a whole.
     ``benchmark`` is compared in blocks of bounded size, each in one pass over
-    the documents without a shuffle.  Null and short texts match nothing, a
+    the documents without a shuffle.  Null and empty texts match nothing, a
     column ``matches`` of ``docs`` is replaced, repeated rows stay.
     """
     items = benchmark.select(F.col(item_key).cast("long").alias("id"), F.col(item_text).alias("text")).where(F.col("text").isNotNull())
@@ -151,9 +165,10 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
 
         def batches(source: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for batch in source:
-                found = matches(batch.column(0).field(names.index(text)), sent.value, min_match, threshold)
-                if any(found):
-                    both = [a + b for a, b in zip(batch.column(1).to_pylist(), found)]
+                texts = batch.column(0).field(names.index(text))
+                found = [matches(texts, of_length, threshold) for of_length in sent.value]
+                if any(any(f) for f in found):
+                    both = [sum(further, before) for before, *further in zip(batch.column(1).to_pylist(), *found)]
                     batch = pa.RecordBatch.from_arrays([batch.column(0), pa.array(both, batch.column(1).type)], ["row", "matches"])
                 yield batch
 

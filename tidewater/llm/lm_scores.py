@@ -198,7 +198,7 @@ def with_own_words(frame: DataFrame, held: Entries, rare: DataFrame | None) -> D
 
 def train(docs: DataFrame) -> Model:
     """Both models from ``docs``: text and target (boolean); the background counts every text."""
-    docs = docs.select("text", F.when(F.col("target"), F.when(odd("text"), 2).otherwise(1)).otherwise(0).alias("half"))
+    docs = docs.select("text", F.when(F.col("target"), F.when(odd("text"), 2).otherwise(1)).otherwise(0).cast("tinyint").alias("half"))
     every = lambda found, _: (found.hashes.view(np.int64), np.arange(len(found.hashes)), [])
     singles = written(counts(with_own_words(docs, None, None), every), "word-counts")
     often = F.col("n") >= MIN_COUNT

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tidewater.llm import words as w
-from tidewater.llm.frames import documents, packed, unpacked, widened
+from tidewater.llm.frames import documents, packed, unpacked, widened, written
 
 #: Words that a sentence or line needs to end a unit.
 LONG = 5
@@ -111,8 +111,9 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
     """
     found = all_units(docs, text, key)
     place = F.struct(F.isnull("key").alias("none"), "key", "version", "position")
-    firsts = (found.groupBy("d1", "d2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where(F.col("first") != F.col("last")).select("d1", "d2", "first"))
+    # Written, so that the join knows the size: broadcast while small, otherwise shuffled with frequent units split.
+    firsts = written(found.groupBy("d1", "d2").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                     .where(F.col("first") != F.col("last")).select("d1", "d2", "first"), "repeated-units")
     again = (found.join(firsts, ["d1", "d2"]).where(place != F.col("first"))
              .groupBy("key", "version")
              .agg(F.collect_set(F.struct("position", "start", "stop", "n_words", F.col("first.key").alias("first_key"))).alias("repeated"))
