@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tests.helpers import bag
 from tidewater.functions import columns as C
 from tidewater.plans import reconcile
 from tidewater.sources import exports
@@ -25,3 +26,14 @@ def test_csv_header_with_a_further_field_is_rejected(spark):
     header = ",".join(exports.EXPORT_HEADER)
     lines = spark.createDataFrame([(header,), (header + ",More",), (header + ",",)], "line string")
     assert [bool(r[0]) for r in lines.select(F.coalesce(exports._is_csv_header(F.col("line")), F.lit(False))).collect()] == [True, False, False]
+
+
+def test_results_fill_as_their_alignment_does_without_sorting_its_pairs(spark, capsys):
+    master = spark.createDataFrame([(i, tn, None, "s", None, None, None) for i in ("a", "b", "c", "d", None) for tn in (None, "9.5")],
+                                   "sample_id string, tn string, doc string, station string, collected string, depth string, notes string")
+    results = spark.createDataFrame([("DOC", "a", 1.0), ("DOC", "a", 2.0), ("TN", "a", 3.0), ("TN", "a", None), ("TN", "b", 4.0), ("DOC", "c", 5.0), ("TN", "x", 6.0)],
+                                    "analyte string, sample_id string, value double")
+    got = reconcile.backfill_results(master, results)
+    assert bag(got.collect()) == bag(reconcile.backfill(master, reconcile.align(results)).collect())
+    got.explain()
+    assert "Union" not in capsys.readouterr().out
