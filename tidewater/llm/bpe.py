@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from tidewater.llm.frames import documents, packed, tokenizer_file, unpacked, widened
+from tidewater.llm.frames import documents, in_batches, packed, tokenizer_file, unpacked, widened
 
 #: Pieces and fragments that a worker remembers at most.
 REMEMBERED = 300_000
@@ -176,7 +176,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", keep: list[str]
                     at, size, ids, decoded = i + 1, 0, [], []
 
     schema = widened(frame, ids="binary", decoded="string")
-    return unpacked(source.mapInArrow(batches, schema), ids=F.col("ids"), decoded=F.col("decoded"))
+    return unpacked(in_batches(source, batches, schema), ids=F.col("ids"), decoded=F.col("decoded"))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

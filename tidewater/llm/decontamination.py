@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import words as w
-from tidewater.llm.frames import documents, packed, unpacked
+from tidewater.llm.frames import documents, in_batches, packed, unpacked
 from tidewater.sources.tables import read_table
 
 MATCHES = "array<struct<item_id:bigint,coverage:double,first_word:int,last_word:int,n_tiles:int>>"
@@ -172,7 +172,7 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
                     batch = pa.RecordBatch.from_arrays([batch.column(0), pa.array(both, batch.column(1).type)], ["row", "matches"])
                 yield batch
 
-        frame = frame.mapInArrow(batches, schema)
+        frame = in_batches(frame, batches, schema)
     return unpacked(frame, matches=F.col("matches"))
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,6 +39,27 @@ def widened(frame: DataFrame, **types: str) -> StructType:
     return frame.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()}).schema
 
 
+def in_batches(frame: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    """``frame.mapInArrow(step, schema)`` in workers that hold no more memory than a batch needs.
+
+    Workers live on between tasks, and Arrow keeps the memory of its freed
+    batches until it is told to give it back.
+    """
+
+    def lean(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back = pa.default_memory_pool().release_unused
+
+        def arrived() -> Iterator[pa.RecordBatch]:
+            for batch in source:
+                yield batch
+                give_back()
+
+        yield from step(arrived())
+        give_back()
+
+    return frame.mapInArrow(lean, schema)
+
+
 def small_side(side: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``side`` marked for broadcast if its counted rows are few enough, otherwise as it is.
 

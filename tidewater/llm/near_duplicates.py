@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import words as w
 from tidewater.llm.components import components
-from tidewater.llm.frames import documents, packed, small_side, unpacked, written
+from tidewater.llm.frames import documents, in_batches, packed, small_side, unpacked, written
 
 SHINGLE = 5
 #: Two documents are linked when they share 75 of 100 shingles of their union.
@@ -112,7 +112,7 @@ def profiles(docs: DataFrame) -> DataFrame:
         if size:
             yield repeated()
 
-    return docs.mapInArrow(batches, f"key {kind}, version bigint, n_shingles bigint, node bigint, bits binary, shingle bigint, n_docs bigint")
+    return in_batches(docs, batches, f"key {kind}, version bigint, n_shingles bigint, node bigint, bits binary, shingle bigint, n_docs bigint")
 
 
 def bands(n: int) -> list[tuple[int, int]]:
@@ -229,7 +229,7 @@ def meetings(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
             out.append(pa.table({"word": keys, "node": nodes, "n": sizes & 0xFFFFFFFF, "room": sizes >> 32}))
         return pa.concat_tables(out)
 
-    packs = docs.select("text").mapInArrow(sketched, "bucket int, known boolean, keys binary, nodes binary, sizes binary")
+    packs = in_batches(docs.select("text"), sketched, "bucket int, known boolean, keys binary, nodes binary, sizes binary")
     return packs.groupBy("bucket").applyInArrow(shared, "word bigint, node bigint, n bigint, room bigint").distinct()
 
 
@@ -243,7 +243,7 @@ def sets_of(docs: DataFrame, versions: DataFrame) -> DataFrame:
                 sets = {node(every[a:b]): every[a:b].tobytes() for a, b in zip(bounds.tolist(), bounds[1:].tolist())}
                 yield pa.RecordBatch.from_arrays([pa.array([*sets], pa.int64()), pa.array([*sets.values()], pa.binary())], ["node", "shingles"])
 
-    return docs.join(small_side(versions), "version", "left_semi").select("text").mapInArrow(batches, "node bigint, shingles binary")
+    return in_batches(docs.join(small_side(versions), "version", "left_semi").select("text"), batches, "node bigint, shingles binary")
 
 
 def candidates(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -257,7 +257,7 @@ def candidates(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     both = (pairs.join(sketches.select(F.col("node").alias("a"), F.col("bits").alias("x"), F.col("n").alias("m")), "a")
             .join(sketches.select(F.col("node").alias("b"), F.col("bits").alias("y"), "n"), "b"))
     least = F.least("m", "n") * OF >= F.greatest("m", "n") * SHARED
-    return both.where(least).select("a", "b", "x", "y", (F.col("m") + F.col("n")).alias("n")).mapInArrow(batches, "a bigint, b bigint")
+    return in_batches(both.where(least).select("a", "b", "x", "y", (F.col("m") + F.col("n")).alias("n")), batches, "a bigint, b bigint")
 
 
 def links(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -278,7 +278,7 @@ def links(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
 
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
-    return written(both.select("a", "b", "x", "y").mapInArrow(batches, "a bigint, b bigint"), "links")
+    return written(in_batches(both.select("a", "b", "x", "y"), batches, "a bigint, b bigint"), "links")
 
 
 def different_meetings(met: DataFrame) -> DataFrame:

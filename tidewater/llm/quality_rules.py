@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import words as w
-from tidewater.llm.frames import documents, packed, small_side, unpacked, widened, written
+from tidewater.llm.frames import documents, in_batches, packed, small_side, unpacked, widened, written
 from tidewater.sources.tables import read_table
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -107,7 +107,7 @@ def measured(docs: DataFrame, text: str) -> DataFrame:
             for a, b in w.slices(texts):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), measures(texts.slice(a, b - a))], ["row", "m"])
 
-    return frame.mapInArrow(batches, widened(frame, m=MEASURES))
+    return in_batches(frame, batches, widened(frame, m=MEASURES))
 
 
 def at_most(k: int, n: int, p: float) -> float:

@@ -10,7 +10,7 @@ import pyarrow.compute
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 #: Bytes hashed at a time; bounds the memory of very long texts.
-PIECE = 1 << 20
+PIECE = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -97,7 +97,7 @@ def words(texts: pa.Array, in_word: np.ndarray = SPACED_WORDS, values: np.ndarra
     return Words(mix(hashes), np.searchsorted(starts, offsets), starts, ends, offsets)
 
 
-def slices(texts: pa.Array, most: int = 1 << 21):
+def slices(texts: pa.Array, most: int = 1 << 19):
     """(from, to) ranges of texts with about ``most`` bytes each, one text at least."""
     sizes = np.zeros(len(texts) + 1, dtype=np.int64)
     np.cumsum(np.asarray(pa.compute.binary_length(texts.cast(pa.large_binary())).fill_null(0)), out=sizes[1:])
